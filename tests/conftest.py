@@ -54,7 +54,7 @@ def duck(sf_dir):
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -70,8 +70,7 @@ def _norm_value(v):
 
 
 def normalize(df: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_norm_value(v) if not (isinstance(v, float) and math.isnan(v)) else None
-                  for v in rec) for rec in df.itertuples(index=False, name=None)]
+    rows = [tuple(_norm_value(v) for v in rec) for rec in df.itertuples(index=False, name=None)]
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x) if x is not None
                                             else (True, "", 0) for x in r))
 
