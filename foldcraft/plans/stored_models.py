@@ -380,3 +380,36 @@ FROM fold_models GROUP BY model, version"""
 FOLD_MODEL_MANIFEST_SQL = """
 SELECT model, version, fold, (generate_subscripts(features, 1) - 1)::INT AS position,
        unnest(features) AS name FROM fold_models"""
+
+
+def submission_csv_round_trip(spark: SparkSession, data_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Write the logistic_clf v1 submission as headed CSV and read it back with inferred types.
+
+    Inference may read small ids as INT; they are widened to BIGINT, and any
+    other type change is an error.
+    """
+    from foldcraft.sources.csv import SUBMISSION_SCHEMA, read_csv, widen_to, write_csv
+
+    sub = fold_ensemble(spark, data_dir, "logistic_clf", "v1")
+    path = os.path.join(out_dir or scratch_dir(spark, "round_trip"), "submission")
+    write_csv(sub, path)
+    return widen_to(read_csv(spark, path, infer=True), SUBMISSION_SCHEMA)
+
+
+def csv_scan_sensor_test(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Sensor test rows written as headed CSV, then scanned back with inferred types."""
+    from foldcraft.sources.csv import read_csv, widen_to, write_csv
+
+    test = read_table(spark, data_dir, "sensor_test")
+    path = os.path.join(out_dir or scratch_dir(spark, "csv_scan"), "sensor_test_csv")
+    write_csv(test, path)
+    return widen_to(read_csv(spark, path, infer=True), test.schema)
+
+
+SUBMISSION_CSV_ROUND_TRIP_SQL = PREDICT_SUBMISSION_CSV_SQL
+
+CSV_SCAN_SENSOR_TEST_SQL = """
+SELECT id, product_code, machine_type, torque_nm, speed_rpm, air_temp_k, wear_min,
+       process_temp_k, requested_at FROM sensor_test"""
