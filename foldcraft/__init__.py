@@ -11,3 +11,19 @@ physical strategy.
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Let Python tasks run library functions without installing the package on
+    executors: closures that reference them are pickled by value."""
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:  # pyspark without a bundled cloudpickle: install the package instead
+        pass
+
+
+_ship_by_value()
