@@ -19,6 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Up to this many partitions the partial vectors are summed on the driver.
+DIRECT_PARTITIONS = 4
+# Rows per partition for data that iterative learners keep in memory.
+ROWS_PER_PARTITION = 1_000_000
+
 _PARTIAL_SCHEMA = T.StructType([T.StructField("k", T.LongType()),
                                 T.StructField("v", T.DoubleType())])
 
@@ -40,8 +45,19 @@ def sum_partials(df: DataFrame, columns: list[str],
         yield pd.DataFrame({"k": nz.astype("int64"), "v": acc[nz]})
 
     parts = df.select(*columns).mapInPandas(reduce_partition, _PARTIAL_SCHEMA)
-    rows = parts.groupBy("k").agg(F.sum("v").alias("v")).collect()
     out = np.zeros(size)
+    if df.rdd.getNumPartitions() <= DIRECT_PARTITIONS:
+        # Few partitions: their partials are few; sum them on the driver and
+        # skip a shuffle stage.
+        pdf = parts.toPandas()
+        np.add.at(out, pdf["k"].to_numpy(), pdf["v"].to_numpy())
+        return out
+    rows = parts.groupBy("k").agg(F.sum("v").alias("v")).collect()
     for r in rows:
         out[r["k"]] = r["v"]
     return out
+
+
+def iteration_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for data an iterative learner scans many times."""
+    return max(1, -(-n_rows // rows_per_partition))

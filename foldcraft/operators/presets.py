@@ -177,6 +177,8 @@ def score_heldout(fitted: FittedFolds, rows: DataFrame) -> DataFrame:
     """Held-out scores: each row of ``rows`` scored by the model of its own fold."""
     if "score" in fitted.extra:
         return rows.withColumn("score", fitted.extra["score"]())
+    if "heldout" in fitted.extra:
+        return fitted.extra["heldout"]
     return fitted.score_heldout(rows)
 
 

@@ -210,3 +210,14 @@ def nb_heldout_posteriors(spark: SparkSession, data_dir: str,
     path = os.path.join(out_dir or scratch_dir(spark, "nb_heldout"), "nb_heldout_posteriors")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def gbt_training_loss_curve(spark: SparkSession, data_dir: str, rounds: int = 200) -> DataFrame:
+    """Training mean squared error of the 200-round boosted regressor after each round,
+    per specimen fold (round 0 is the variance of age over the training rows)."""
+    ts = training_set(spark, data_dir, *SPECIMEN, K)
+    fitted = PR.fit_preset("gradientboost_reg", ts, options={"rounds": rounds,
+                                                              "track_loss": True})
+    rows = [(int(f), r, float(v)) for f, curve in sorted(fitted.extra["loss_curve"].items())
+            for r, v in enumerate(curve)]
+    return spark.createDataFrame(rows, "fold int, round int, mse double")

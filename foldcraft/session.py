@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Only applies when this call launches the JVM (local runs and tests).
+    "spark.driver.memory": "8g",
 }
 
 
