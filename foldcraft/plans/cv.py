@@ -221,3 +221,77 @@ def gbt_training_loss_curve(spark: SparkSession, data_dir: str, rounds: int = 20
     rows = [(int(f), r, float(v)) for f, curve in sorted(fitted.extra["loss_curve"].items())
             for r, v in enumerate(curve)]
     return spark.createDataFrame(rows, "fold int, round int, mse double")
+
+
+# ---- submitted runs --------------------------------------------------------------
+
+class InvalidRunError(ValueError):
+    """A run's settings fail a check before any training."""
+
+
+def run_features(spark: SparkSession, data_dir: str, dataset: str, target: str,
+                 exclude: list[str]) -> list[str]:
+    """Columns of ``dataset`` in table order other than target, kfold and ``exclude``."""
+    cols = read_table(spark, data_dir, dataset).columns
+    return [c for c in cols if c != target and c != "kfold" and c not in set(exclude or [])]
+
+
+def train_run(spark: SparkSession, data_dir: str, run_id: int, store: ModelStore) -> DataFrame:
+    """Train one submitted run (all folds, or its one fold) and report per-fold metrics.
+
+    Settings are checked before any training; folds whose model is already
+    stored are not trained again, and a rerun replaces a fold's outputs.
+    """
+    from foldcraft.plans.runs import validate_run_configs
+
+    verdict = validate_run_configs(spark, data_dir).where(F.col("run_id") == run_id).first()
+    if verdict is None:
+        raise InvalidRunError(f"run {run_id} is not submitted")
+    if not verdict["valid"]:
+        raise InvalidRunError(f"run {run_id} is invalid: {verdict['reason']}")
+    run = read_table(spark, data_dir, "cv_runs").where(F.col("run_id") == run_id).first()
+    features = run_features(spark, data_dir, run["dataset"], run["target"], run["exclude"])
+    ts = training_set(spark, data_dir, run["dataset"], run["target"], features, run["n_folds"])
+    folds = [run["fold"]] if run["fold"] is not None else None
+    metric = run["eval_metric"]
+    res = cross_validate(spark, ts, run["model"], [metric], store, version=run["version"],
+                         folds=folds, run_id=run_id)
+    return res.per_fold.select(F.lit(run_id).cast("long").alias("run_id"), "fold", "n_train",
+                               "n_valid", F.lit(metric).alias("metric"),
+                               F.col(metric).alias("value"))
+
+
+def cv_train_all_folds(spark: SparkSession, data_dir: str, run_id: int = 1002,
+                       out_dir: str | None = None) -> DataFrame:
+    """Run one submitted all-fold cross-validation run end to end."""
+    return train_run(spark, data_dir, run_id, open_store(spark, out_dir, f"run_{run_id}"))
+
+
+def cv_train_one_fold(spark: SparkSession, data_dir: str, run_id: int = 1014,
+                      out_dir: str | None = None) -> DataFrame:
+    """Launch the one fold a submitted run names: split, fit, score, evaluate, store."""
+    return train_run(spark, data_dir, run_id, open_store(spark, out_dir, f"run_{run_id}"))
+
+
+def run_config_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     run_ids: list[int] | None = None) -> DataFrame:
+    """Process submitted runs: reject invalid ones with a reason, train valid ones
+    fold by fold into one store, and record each run's outcome."""
+    from foldcraft.plans.runs import validate_run_configs
+
+    store = open_store(spark, out_dir, "run_batch")
+    verdicts = validate_run_configs(spark, data_dir).collect()
+    outcomes = []
+    for v in sorted(verdicts, key=lambda r: r["run_id"]):
+        if run_ids is not None and v["run_id"] not in run_ids:
+            continue
+        if not v["valid"]:
+            outcomes.append((v["run_id"], "invalid", v["reason"], 0, None))
+            continue
+        per_fold = train_run(spark, data_dir, v["run_id"], store).collect()
+        values = [r["value"] for r in per_fold]
+        mean = None if any(x is None for x in values) or not values else \
+            sum(values) / len(values)
+        outcomes.append((v["run_id"], "done", None, len(per_fold), mean))
+    return spark.createDataFrame(
+        outcomes, "run_id long, status string, reason string, folds_done int, mean_value double")
