@@ -4,9 +4,9 @@ A stored fold model is small next to the data it scores, so it is compiled
 into a Spark expression: a linear model becomes ``intercept + sum(w * x)`` and
 a tree becomes nested ``CASE WHEN x <= t THEN ... ELSE ... END``.  Scoring is
 then one narrow projection inside whole-stage code generation, with no shuffle
-and no Python.  Forests beyond :data:`EXPR_NODE_LIMIT` nodes are scored by
-vectorised NumPy traversal in ``mapInPandas`` with the node arrays shipped as a
-Spark broadcast variable instead.
+and no Python.  Tree ensembles beyond :data:`EXPR_NODE_LIMIT` nodes are scored
+by vectorised NumPy traversal in ``mapInPandas`` with the node arrays shipped
+as a Spark broadcast variable instead (still one narrow, shuffle-free stage).
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest total node count compiled into one expression.
-EXPR_NODE_LIMIT = 20_000
+# Largest total node count compiled into one expression.  Code generation of
+# nested CASE expressions grows faster than the rows they save; measured at
+# 60k rows, a 5 x 41-tree boosted ensemble scored 5x faster by NumPy traversal.
+EXPR_NODE_LIMIT = 500
 
 
 class MissingFoldError(ValueError):

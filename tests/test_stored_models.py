@@ -52,8 +52,10 @@ def test_missing_feature_and_fold(spark, sf_dir):
 
 def test_large_forest_path_agrees(spark, sf_dir, monkeypatch):
     folds, test = P.stored_models(spark, sf_dir, "randomforest_reg", "v1")
+    monkeypatch.setattr(S, "EXPR_NODE_LIMIT", 10**9)
     small = S.with_fold_scores(test, folds).select("id", "_s0", "_s3").collect()
     monkeypatch.setattr(S, "EXPR_NODE_LIMIT", 0)
+    assert small is not None
     big = S.with_fold_scores(test, folds).select("id", "_s0", "_s3").collect()
     key = lambda r: (r.id, r._s0 is None, r._s0 or 0.0)
     for a, b in zip(sorted(small, key=key), sorted(big, key=key)):
