@@ -33,12 +33,17 @@ def run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_rows(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
-    """Latest held-out rows joined with their run's settings."""
-    scores = latest_scores(read_table(spark, data_dir, "heldout_scores"))
+    """Latest held-out rows joined with their run's settings.
+
+    Runs are selected before the upsert: the upsert key contains run_id, so
+    dropping whole runs first is equivalent and shrinks the aggregation.
+    """
     runs = run_settings(spark, data_dir)
     if dataset is not None:
         runs = runs.where(F.col("dataset") == dataset)
-    return scores.join(runs, "run_id", "inner")
+    raw = read_table(spark, data_dir, "heldout_scores")
+    wanted = raw.join(runs.select("run_id"), "run_id", "left_semi")
+    return latest_scores(wanted).join(runs, "run_id", "inner")
 
 
 def _single_metric(spark: SparkSession, data_dir: str, metric: str, dataset: str) -> DataFrame:
