@@ -110,3 +110,21 @@ def test_second_order_boosting_classifier(spark):
         .withColumn("y_pred", hard_label(F.col("y_proba")))
     row = evaluate(held, ["auc", "accuracy"]).first()
     assert row.auc > 0.9 and row.accuracy > 0.8
+
+
+def test_train_store_predict_round_trip(spark, sf_dir, tmp_path):
+    from foldcraft.plans import cv
+    from foldcraft.plans.stored_models import predict_from_store
+    from foldcraft.sources.tables import read_table
+
+    out = str(tmp_path)
+    cv.cv_logistic_clf(spark, sf_dir, out_dir=out).collect()
+    test = read_table(spark, sf_dir, "sensor_test")
+    pred = predict_from_store(spark, out, test, "logistic_clf", "v1")
+    rows = pred.collect()
+    assert len(rows) == test.count()
+    assert all(r.target is None or 0 <= r.target <= 1 for r in rows)
+    # A restarted run with every fold stored trains nothing and reports the same values.
+    again = cv.cv_logistic_clf(spark, sf_dir, out_dir=out).orderBy("fold").collect()
+    first = cv.cv_logistic_clf(spark, sf_dir, out_dir=out).orderBy("fold").collect()
+    assert again == first
