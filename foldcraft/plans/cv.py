@@ -208,7 +208,7 @@ def nb_heldout_posteriors(spark: SparkSession, data_dir: str,
                         F.col("failed").cast("int").alias("failed"), "score")
     import os
     path = os.path.join(out_dir or scratch_dir(spark, "nb_heldout"), "nb_heldout_posteriors")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -85,7 +85,7 @@ def shuffled_kfold(spark: SparkSession, data_dir: str, k: int = K, seed: int = 4
 def _store_folded(spark: SparkSession, folded: DataFrame, name: str,
                   out_dir: str | None) -> DataFrame:
     path = os.path.join(out_dir or scratch_dir(spark, name), name)
-    folded.write.mode("overwrite").partitionBy("kfold").parquet(path)
+    folded.write.mode("errorifexists").partitionBy("kfold").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select(*folded.columns)
 

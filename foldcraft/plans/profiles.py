@@ -97,7 +97,7 @@ def quarantine_training_rows(spark: SparkSession, data_dir: str,
              for t in TRAINING_TABLES]
     out = parts[0].unionByName(parts[1])
     path = os.path.join(out_dir or scratch_dir(spark, "quarantine"), "quarantined_rows")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("table_name", "id", "reason")
 
 

@@ -225,8 +225,7 @@ def fold_model_manifest(spark: SparkSession, data_dir: str,
                              F.posexplode("features").alias("position", "name")) \
         .withColumn("position", F.col("position").cast("int"))
     path = os.path.join(out_dir or scratch_dir(spark, "manifest"), "manifest")
-    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model", "version").parquet(path))
+    manifest.write.mode("errorifexists").partitionBy("model", "version").parquet(path)
     return spark.read.parquet(path).select("model", "version", "fold", "position", "name")
 
 
