@@ -86,8 +86,9 @@ def rank_within(df: DataFrame, order_cols: list[str], within: list[str] | None =
         Window.unboundedPreceding, -1)
     offsets = counts.select(*within, "_bucket",
                             F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_offset"))
-    # At most (#groups x #buckets) rows; count it before deciding to broadcast.
-    offsets = broadcast_if_small(offsets)
+    # At most (#groups x #buckets) rows: without groups the bound is known,
+    # otherwise the table is counted before deciding to broadcast.
+    offsets = broadcast_if_small(offsets, None if within else len(cuts) + 1)
 
     w_in = Window.partitionBy(*within, "_bucket").orderBy(*order_cols)
     ranked = (bucketed.join(offsets, on=[*within, "_bucket"], how="inner")
@@ -133,7 +134,7 @@ def prefix_sum_within(df: DataFrame, order_col: str, value_cols: list[str],
     offsets = totals.select(*within, "_bucket", *[
         F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_o_{c}")
         for c in value_cols])
-    offsets = broadcast_if_small(offsets)
+    offsets = broadcast_if_small(offsets, None if within else len(cuts) + 1)
 
     w_in = Window.partitionBy(*within, "_bucket").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
