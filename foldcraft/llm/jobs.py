@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcraft.llm import language, lines, mixing, pieces, simhash
+from foldcraft.llm import (chat, context_tree, language, lines, mixing, pieces, quality,
+                           simhash, vectors)
 from foldcraft.llm.text import WORD, crc_remainder, read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
@@ -86,3 +87,36 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subword pieces of every document, cut with seeded merge-dropout."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return encoded(docs, piece_model()).drop("text")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and quality verdict of every document.
+
+    Very short documents and those with over a fifth of their words in repeated
+    passages fail at once; the n-gram score decides on the rest.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.learn_quality(docs, read_table(spark, data_dir, "labels"))
+    found = docs.select("doc_id", quality.count_text(F.col("text")).alias("counts"),
+                        quality.quality_score(F.col("text"), model.ratios).alias("score"))
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    return (found.select("doc_id", "counts.*", "score").withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= model.threshold))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                    "n_repeat_words", "base_failed", "kept", "score"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations for training and digest what the examples hold."""
+    return chat.conversation_digests(chat.chat_examples(turns))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return context_tree.score_texts(docs, crc_remainder("doc_id", 7) == 2)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate component of every embedding."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
