@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcraft.llm import (chat, context_tree, language, lines, mixing, pieces, quality,
+from foldcraft.llm import (chat, context_tree, language, lines, mixing, passages, pieces, quality,
                            simhash, vectors)
 from foldcraft.llm.text import WORD, crc_remainder, read_table
 
@@ -120,3 +120,10 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate component of every embedding."""
     return vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document's words after passages of earlier documents are cut."""
+    cut = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed",
+                      F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
