@@ -9,6 +9,7 @@ valid ways that all decode to it.  The same seed always gives the same pieces.
 from __future__ import annotations
 
 import re
+from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 DROPOUT = 0.1
 #: A word is cut in at most so many ways for one seed; its document decides which.
-VARIANTS = 4
+VARIANTS = 2
 CACHED_WORDS = 100_000
-_UNIT = re.compile(r" *[^ \n]+| +|\n")
+_LETTER = "[a-zA-ZÀ-ÖØ-öø-ɏ]"
+_MARKS = ".,;:!?|*$%&#()\"'-"
 _MASK = (1 << 64) - 1
 
 
@@ -44,6 +46,11 @@ class PieceModel:
         self.bytes = {int(names[i][1:-1], 16): i for i in ids if model.is_byte(i)}
         if len(self.bytes) < 256 or any(" " in p.lstrip(" ") or "\n" in p for p in self.ids):
             raise ValueError("the model needs byte pieces, and pieces within one word")
+        # No merge can cross from a letter to these marks, so words are cut there.
+        marks = [re.escape(c) for c in _MARKS if not any(
+            re.search(_LETTER + re.escape(c), p) for p in self.ids)]
+        bare = f" *{_LETTER}+(?=[{''.join(marks)}])|" if marks else ""
+        self.words = re.compile(bare + " *[^ \n]+| +|\n")
         order = sorted(plain, key=lambda i: (-model.get_score(i), i))
         self.ranks = {names[i].replace("▁", " "): n for n, i in enumerate(order)}
         self.contents = [b""] * len(names)
@@ -92,7 +99,7 @@ class PieceModel:
             if part is not None:
                 i = self.ids.get(part)
                 found += [i] if i is not None else [self.bytes[b] for b in part.encode()]
-        return np.array(found, np.int32).tobytes()
+        return array("i", found).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text that a list of piece ids stands for."""
@@ -122,7 +129,7 @@ def encode_pieces(text: Column, key: Column, model: PieceModel, dropout: float =
             if len(known) > CACHED_WORDS:
                 known.clear()
             coded = []
-            for word in _UNIT.findall(" " + value) if value else ():
+            for word in model.words.findall(" " + value) if value else ():
                 ids = known.get(word)
                 if ids is None:
                     word_key = xxhash.xxh64_intdigest(word.encode(), seed) + v * 0xA0761D6478BD642F
