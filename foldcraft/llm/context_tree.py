@@ -27,7 +27,7 @@ from foldcraft.session import ensure_checkpoint_dir
 
 DEPTH = 5
 END = b"\xff"  # never part of a UTF-8 text
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 24 << 20
 SLICE = 1 << 20
 WORD_FLAG = np.uint64(1 << 62)
 #: Distinct keys that a task counts before it passes them on.
@@ -76,7 +76,7 @@ class _KeyCounts:
         for keys in (*byte_runs(text), word_keys(text)):
             self.waiting[counts].append(keys)
             self.size += len(keys)
-        if self.size > 4 * SLICE:
+        if self.size > 2 * SLICE:
             self.merge()
 
     def merge(self) -> None:
