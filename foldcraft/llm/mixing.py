@@ -116,7 +116,8 @@ def mix_sources(docs: DataFrame, targets: DataFrame, size_col: str = "size",
              .withColumn("rate", F.when((F.col("size") > 0) & F.col("tilt").isNotNull(), F.least(
                  F.lit(float(max_copies)), F.col("start") * F.exp("tilt"))).otherwise(0.0))
              .withColumn("group", F.pmod(F.xxhash64("doc_id"), F.coalesce("groups", F.lit(1)))))
-    order = (Window.partitionBy("source", "group").orderBy(F.desc("size"), "doc_id", "start"))
+    order = (Window.partitionBy("source", "group")
+             .orderBy(F.desc("size"), F.xxhash64("doc_id"), "doc_id", "start"))
     upto = F.sum("rate").over(order.rowsBetween(Window.unboundedPreceding, 0))
     # A tiny shift keeps sums of whole rates from falling on either side of a step.
     copies = F.floor(upto + 0.5 + 1e-9) - F.floor(upto - F.col("rate") + 0.5 + 1e-9)

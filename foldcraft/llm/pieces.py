@@ -15,13 +15,13 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DROPOUT = 0.1
 #: A word is cut in at most so many ways for one seed; its document decides which.
 VARIANTS = 2
-CACHED_WORDS = 100_000
+CACHED_WORDS = 120_000
 _LETTER = "[a-zA-ZÀ-ÖØ-öø-ɏ]"
 _MARKS = ".,;:!?|*$%&#()\"'-"
 _MASK = (1 << 64) - 1
@@ -118,22 +118,28 @@ def encode_pieces(text: Column, key: Column, model: PieceModel, dropout: float =
     if not 0 <= dropout < 1:
         raise ValueError("dropout must be at least 0 and below 1")
     skip_below = int(dropout * 2 ** 32)
-    caches: list[dict[str, bytes]] = [{} for _ in range(variants)]  # each task fills its own
+    # A worker keeps a broadcast value from task to task, so words that it has cut
+    # once are there for later tasks: recent ones first, then those used before them.
+    cut = SparkSession.active().sparkContext.broadcast([[{}, {}] for _ in range(variants)])
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, variant: pa.Array) -> pa.Array:
         found, sizes, missing = [], [], []
         for value, v in zip(texts, variant.to_pylist(), strict=True):
             value = value.as_py()
-            known = caches[v]
+            known, older = cut.value[v]
             if len(known) > CACHED_WORDS:
-                known.clear()
+                known, older = cut.value[v] = {}, known
             coded = []
             for word in model.words.findall(" " + value) if value else ():
                 ids = known.get(word)
                 if ids is None:
-                    word_key = xxhash.xxh64_intdigest(word.encode(), seed) + v * 0xA0761D6478BD642F
-                    ids = known[word] = model.encode_word(word, skip_below, word_key & _MASK)
+                    ids = older.get(word)
+                    if ids is None:
+                        word_key = (xxhash.xxh64_intdigest(word.encode(), seed)
+                                    + v * 0xA0761D6478BD642F)
+                        ids = model.encode_word(word, skip_below, word_key & _MASK)
+                    known[word] = ids
                 coded.append(ids)
             found.append(b"".join(coded))
             sizes.append(len(found[-1]) // 4)
@@ -152,7 +158,7 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([model.decode(ids.values.to_pylist()) if ids.is_valid else None
+        return pa.array([model.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None
                          for ids in lists], pa.string())
 
     return decode(ids)

@@ -39,6 +39,20 @@ def usable(vector: Column, size: int) -> Column:
                       F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _apart(rows: np.ndarray, max_cosine: float) -> np.ndarray:
+    """Rows of which no two have a cosine of ``max_cosine`` or more, taken in order.
+
+    A dense group of vectors thus gets few pivots, which all its members share.
+    """
+    kept = np.empty_like(rows)
+    count = 0
+    for row in rows:
+        if not count or (kept[:count] @ row).max() < max_cosine:
+            kept[count] = row
+            count += 1
+    return kept[:count]
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -128,7 +142,7 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     total = classes.count()
     wanted = min(MAX_PIVOTS, max(nearest, math.ceil(PIVOTS_PER_ROOT * math.sqrt(total))))
     sample = [r["vector"] for r in classes.orderBy("id").limit(wanted).select("vector").collect()]
-    pivots = _unit(np.array(sample, np.float64).reshape(-1, width)) if sample else np.zeros((0, 1))
+    pivots = _apart(_unit(np.array(sample, np.float64)), min_cosine) if sample else np.zeros((0, 1))
     nearest = min(nearest, len(pivots))
 
     def describe(batches):
