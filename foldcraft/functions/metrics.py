@@ -65,7 +65,9 @@ def metric_agg(name: str, y: str = "y_true", pred: str = "y_pred",
     if name == "f1":
         return _safe_ratio(2 * tp, 2 * tp + fp + fn)
     if name == "logloss":
-        p = F.least(F.greatest(pp, F.lit(LOGLOSS_EPS)), F.lit(1.0 - LOGLOSS_EPS))
+        # least and greatest skip nulls, but a missing score has no log loss.
+        p = F.when(pp.isNotNull(), F.least(F.greatest(pp, F.lit(LOGLOSS_EPS)),
+                                           F.lit(1.0 - LOGLOSS_EPS)))
         return F.avg(-(yt * F.log(p) + (F.lit(1.0) - yt) * F.log(F.lit(1.0) - p)))
     if name == "rmse":
         return F.sqrt(F.avg(F.pow(yt - yp, 2)))

@@ -121,6 +121,8 @@ def fit_all_folds(ts: TrainingSet, kind: str, max_iter: int = 100, tol: float =
                 direction[f] = -np.linalg.solve(t_hess, t_grad)
             else:
                 step[f] *= 0.5
+    else:
+        raise RuntimeError(f"folds {sorted(active)} did not converge in {max_iter} iterations")
     return theta
 
 

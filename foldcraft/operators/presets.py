@@ -76,8 +76,13 @@ class FittedFolds:
             return mllib_heldout_scores(self, rows)
         return rows.withColumn("score", self.heldout_score())
 
-    def model_rows(self, spark: SparkSession, model: str, version: str) -> DataFrame:
-        """Stored-model rows: model_file, task, features, intercept, weights, n_trees."""
+    def model_rows(self, spark: SparkSession, model: str, version: str,
+                   fitted: list[int]) -> DataFrame:
+        """Stored-model rows: model_file, task, features, intercept, weights, n_trees.
+
+        Every fold in ``fitted`` gets one; models kept in a parameter table of
+        their own have neither weights nor trees in it.
+        """
         from foldcraft.sources.store import MODEL_ROW_SCHEMA, model_file_name
         rows = []
         for f, m in sorted(self.folds.items()):
@@ -88,6 +93,9 @@ class FittedFolds:
         for f in sorted(self.mllib):
             rows.append((model_file_name(model, f, version), self.task, list(self.features),
                          None, None, self.extra.get("n_trees"), model, version, int(f)))
+        for f in sorted(set(fitted) - set(self.folds) - set(self.mllib)):
+            rows.append((model_file_name(model, f, version), self.task, list(self.features),
+                         None, None, None, model, version, int(f)))
         return spark.createDataFrame(rows, MODEL_ROW_SCHEMA)
 
     def tree_rows(self, spark: SparkSession, model: str, version: str) -> DataFrame | None:

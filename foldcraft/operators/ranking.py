@@ -65,6 +65,15 @@ def broadcast_if_small(small: DataFrame, n_rows: int | None = None,
     return F.broadcast(small) if n_rows <= limit else small
 
 
+def _with_offsets(bucketed: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
+    """Join each bucket's offsets; null groups match like any other."""
+    offsets = offsets.withColumnsRenamed({c: f"_k{i}" for i, c in enumerate(keys)})
+    same = F.lit(True)
+    for i, c in enumerate(keys):
+        same = same & F.col(c).eqNullSafe(F.col(f"_k{i}"))
+    return bucketed.join(offsets, same).drop(*[f"_k{i}" for i in range(len(keys))])
+
+
 def rank_within(df: DataFrame, order_cols: list[str], within: list[str] | None = None,
                 rank_col: str = "_rank", rows_per_bucket: int | None = None,
                 n_rows: int | None = None) -> DataFrame:
@@ -91,7 +100,7 @@ def rank_within(df: DataFrame, order_cols: list[str], within: list[str] | None =
     offsets = broadcast_if_small(offsets, None if within else len(cuts) + 1)
 
     w_in = Window.partitionBy(*within, "_bucket").orderBy(*order_cols)
-    ranked = (bucketed.join(offsets, on=[*within, "_bucket"], how="inner")
+    ranked = (_with_offsets(bucketed, offsets, [*within, "_bucket"])
               .withColumn(rank_col, (F.col("_offset") + F.row_number().over(w_in) - 1)
                           .cast("long")))
     return ranked.drop("_bucket", "_offset")
@@ -138,7 +147,7 @@ def prefix_sum_within(df: DataFrame, order_col: str, value_cols: list[str],
 
     w_in = Window.partitionBy(*within, "_bucket").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
-    joined = bucketed.join(offsets, on=[*within, "_bucket"], how="inner")
+    joined = _with_offsets(bucketed, offsets, [*within, "_bucket"])
     for c in value_cols:
         joined = joined.withColumn(
             f"{c}{suffix}",

@@ -86,10 +86,10 @@ def cross_validate(spark: SparkSession, ts: TrainingSet, preset: str, metrics: l
         if fitted.mllib:
             from foldcraft.operators.forest import save_mllib
             save_mllib(fitted, store, preset, version)
-        store.save_model_rows(fitted.model_rows(spark, preset, version))
+        store.save_model_rows(fitted.model_rows(spark, preset, version, todo))
     heldout = (store.heldout()
                .where((F.col("model") == preset) & (F.col("version") == version)
-                      & F.col("fold").isin(wanted)))
+                      & F.col("run_id").eqNullSafe(F.lit(run_id)) & F.col("fold").isin(wanted)))
     values = evaluate(heldout, metrics, by=["fold"], count_col="n_valid")
     n_total = ts.rows.count()
     per_fold = values.select(
@@ -255,7 +255,7 @@ def train_run(spark: SparkSession, data_dir: str, run_id: int, store: ModelStore
     folds = [run["fold"]] if run["fold"] is not None else None
     metric = run["eval_metric"]
     res = cross_validate(spark, ts, run["model"], [metric], store, version=run["version"],
-                         folds=folds, run_id=run_id)
+                         folds=folds, run_id=run_id, restart=folds is None)
     return res.per_fold.select(F.lit(run_id).cast("long").alias("run_id"), "fold", "n_train",
                                "n_valid", F.lit(metric).alias("metric"),
                                F.col(metric).alias("value"))

@@ -230,7 +230,9 @@ def approx_auc_by_run(spark: SparkSession, data_dir: str, bins: int = AUC_BINS,
     that hold more than one score; runs whose bound exceeds ``tolerance`` are
     recomputed exactly.
     """
-    rows = scored_rows(spark, data_dir, CLASSIFIER_DATASET).where(F.col("y_proba").isNotNull())
+    scored = scored_rows(spark, data_dir, CLASSIFIER_DATASET)
+    counted = scored.groupBy("run_id").agg(F.count("*").alias("n"))
+    rows = scored.where(F.col("y_proba").isNotNull())
     binned = rows.withColumn(
         "_bin", F.least(F.floor(F.col("y_proba") * bins), F.lit(bins - 1)).cast("int"))
     hist = binned.groupBy("run_id", "_bin").agg(
@@ -246,13 +248,14 @@ def approx_auc_by_run(spark: SparkSession, data_dir: str, bins: int = AUC_BINS,
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
     denom = F.col("_p").cast("double") * F.col("_n")
     per_run = per_run.select(
-        "run_id", (F.col("_p") + F.col("_n")).cast("long").alias("n"),
+        "run_id",
         F.when(denom > 0, F.col("_num") / denom).alias("auc"),
         F.when(denom > 0, 0.5 * F.col("_mixed_pairs") / denom).otherwise(0.0).alias("_bound"))
     per_run = per_run.cache()
     loose = [r["run_id"] for r in per_run.where(F.col("_bound") > tolerance)
              .select("run_id").collect()]
-    result = per_run.drop("_bound")
+    # Rows without a score count, though they have no place in the ranking.
+    result = counted.join(per_run.drop("_bound"), "run_id", "left")
     if loose:
         exact = auc_by_group(rows.where(F.col("run_id").isin(loose)), ["run_id"],
                              out="_exact")
@@ -271,7 +274,7 @@ def score_quantiles_by_run(spark: SparkSession, data_dir: str,
     rows = scored_rows(spark, data_dir)
     score = F.when(F.col("dataset") == CLASSIFIER_DATASET, F.col("y_proba")) \
         .otherwise(F.col("y_pred"))
-    q = rows.where(score.isNotNull()).groupBy("run_id").agg(
+    q = rows.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(score, [0.1, 0.5, 0.9], accuracy).alias("_q"))
     return q.select("run_id", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),

@@ -234,7 +234,7 @@ def score_all_stored_versions(spark: SparkSession, data_dir: str, k: int = K) ->
     models = read_table(spark, data_dir, "fold_models")
     trees = read_table(spark, data_dir, "fold_trees")
     versions = [(r["model"], r["version"]) for r in
-                models.select("model", "version").distinct().limit(MAX_MODEL_ROWS).collect()]
+                models.select("model", "version").distinct().collect()]
     statuses, summaries = [], []
     for model, version in sorted(versions):
         folds, task = load_fold_models(models, trees, model, version)
@@ -429,6 +429,8 @@ def predict_from_store(spark: SparkSession, store_root: str, table: DataFrame, m
     models = store.models()
     if models is None:
         raise MissingFoldError(f"no models stored under {store_root}")
+    if model == "nb_clf":
+        return _predict_naive_bayes(store, table, version, k, keep)
     folds, task = load_fold_models(models, store.trees(), model, version)
     mllib_folds = sorted(f for f in store.stored_folds(model, version)
                          if _path_has_mllib(store, model, version, f))
@@ -439,6 +441,25 @@ def predict_from_store(spark: SparkSession, store_root: str, table: DataFrame, m
     return with_fold_scores(table, folds).select(*keep, mean_of_folds(folds).alias("target"))
 
 
+def _predict_naive_bayes(store, table: DataFrame, version: str, k: int,
+                         keep: list[str]) -> DataFrame:
+    """Mean class-1 posterior of the stored naive Bayes folds; null if a feature is."""
+    from foldcraft.operators.naive_bayes import positive_posterior
+
+    stored = store.stored_folds("nb_clf", version)
+    if stored != set(range(k)):
+        raise MissingFoldError(f"fold models of 0..{k - 1} are not all stored")
+    rows = store.table("nb_params").where(
+        (F.col("model") == "nb_clf") & (F.col("version").cast("string") == version))
+    params = [tuple(r) for r in rows.select("fold", "label", "feature", "prior", "mean",
+                                            "variance").collect()]
+    features = sorted({p[2] for p in params})
+    check_features([FoldModel(fold=0, features=features)], table.columns)
+    total = sum((positive_posterior(params, f) for f in range(1, k)), positive_posterior(params, 0))
+    whole = F.forall(F.array(*[F.col(c).isNotNull() for c in features]), lambda x: x)
+    return table.select(*keep, F.when(whole, total / F.lit(float(k))).alias("target"))
+
+
 def _path_has_mllib(store, model: str, version: str, fold: int) -> bool:
     from foldcraft.sources.store import _path_exists
 

@@ -10,7 +10,7 @@ Layout under ``root``::
     fold_trees/    model_file, tree, node, feature, threshold, left, right, value
     nb_params/     label, feature, prior, mean, variance
     manifest/      position, name
-    heldout_scores/  (partitioned by run_id, fold)
+    heldout_scores/  (partitioned by model, version, run_id, fold)
     mllib/<model>/<version>/fold=<f>/   MLlib models saved with their own writer
 """
 
@@ -137,7 +137,7 @@ class ModelStore:
     def save_heldout(self, scores: DataFrame) -> None:
         """Store held-out scores (run_id, fold, row_id, y_true, y_pred, y_proba)."""
         out = scores.withColumn("written_at", F.current_timestamp())
-        _overwrite_partitions(out, self.path("heldout_scores"), ["run_id", "fold"])
+        _overwrite_partitions(out, self.path("heldout_scores"), ["model", "version", "run_id", "fold"])
 
     def mllib_path(self, model: str, version: str, fold: int) -> str:
         return os.path.join(self.root, "mllib", model, version, f"fold={fold}")
@@ -165,14 +165,10 @@ class ModelStore:
         return self._read("heldout_scores")
 
     def stored_folds(self, model: str, version: str) -> set[int]:
-        """Folds of (model, version) whose model is already stored."""
+        """Folds of (model, version) whose model row, which is written last, is stored."""
         root = os.path.join(self.path("fold_models"), f"model={model}", f"version={version}")
         folds = set()
         for d in _list_dirs(self.spark, root):
             if d.startswith("fold="):
                 folds.add(int(d.split("=", 1)[1]))
-        mroot = os.path.join(self.root, "mllib", model, version)
-        for d in _list_dirs(self.spark, mroot):
-            if d.startswith("fold="):
-                folds.add(int(d.split("=", 1)[1]))
         return folds

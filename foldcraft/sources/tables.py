@@ -117,11 +117,18 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema when known."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    """Read table ``name`` from ``base_dir`` with its declared types when known.
+
+    Declared columns that the files lack are left out rather than read as null,
+    so that a missing feature is noticed.
+    """
+    path = table_path(base_dir, name)
+    found = spark.read.parquet(path)
+    if name not in SCHEMAS:
+        return found
+    there = {c.lower() for c in found.columns}
+    declared = T.StructType([f for f in SCHEMAS[name] if f.name.lower() in there])
+    return spark.read.schema(declared).parquet(path)
 
 
 def spark_type_name(dtype: T.DataType) -> str:
