@@ -119,29 +119,47 @@ def encode_pieces(text: Column, key: Column, model: PieceModel, dropout: float =
         raise ValueError("dropout must be at least 0 and below 1")
     skip_below = int(dropout * 2 ** 32)
     # A worker keeps a broadcast value from task to task, so words that it has cut
-    # once are there for later tasks: recent ones first, then those used before them.
-    cut = SparkSession.active().sparkContext.broadcast([[{}, {}] for _ in range(variants)])
+    # once are there for later tasks.
+    recent = SparkSession.active().sparkContext.broadcast(
+        [({}, {}, {}, {}) for _ in range(variants)])
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, variant: pa.Array) -> pa.Array:
         found, sizes, missing = [], [], []
         for value, v in zip(texts, variant.to_pylist(), strict=True):
             value = value.as_py()
-            known, older = cut.value[v]
-            if len(known) > CACHED_WORDS:
-                known, older = cut.value[v] = {}, known
-            coded = []
-            for word in model.words.findall(" " + value) if value else ():
-                ids = known.get(word)
-                if ids is None:
-                    ids = older.get(word)
+            # Between single spaces, and the words in them; each recent or used before.
+            tokens, old_tokens, words, old_words = recent.value[v]
+            if len(tokens) > CACHED_WORDS:
+                tokens, old_tokens = {}, tokens
+            if len(words) > CACHED_WORDS:
+                words, old_words = {}, words
+            recent.value[v] = tokens, old_tokens, words, old_words
+
+            def cut(text: str) -> bytes:
+                coded = []
+                for word in model.words.findall(text):
+                    ids = words.get(word) or old_words.get(word)
                     if ids is None:
-                        word_key = (xxhash.xxh64_intdigest(word.encode(), seed)
-                                    + v * 0xA0761D6478BD642F)
-                        ids = model.encode_word(word, skip_below, word_key & _MASK)
-                    known[word] = ids
-                coded.append(ids)
-            found.append(b"".join(coded))
+                        key = (xxhash.xxh64_intdigest(word.encode(), seed)
+                               + v * 0xA0761D6478BD642F)
+                        ids = model.encode_word(word, skip_below, key & _MASK)
+                    words[word] = ids
+                    coded.append(ids)
+                return b"".join(coded)
+
+            parts = value.split(" ") if value else []
+            if "" in parts:  # neighbouring spaces may share a piece
+                found.append(cut(" " + value))
+            else:
+                coded = list(map(tokens.get, parts))
+                if None in coded:
+                    for i, ids in enumerate(coded):
+                        if ids is None:
+                            part = parts[i]
+                            coded[i] = tokens[part] = (tokens.get(part) or old_tokens.get(part)
+                                                       or cut(" " + part))
+                found.append(b"".join(coded))
             sizes.append(len(found[-1]) // 4)
             missing.append(value is None)
         offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
@@ -150,7 +168,8 @@ def encode_pieces(text: Column, key: Column, model: PieceModel, dropout: float =
             mask=pa.array(missing, pa.bool_()))
 
     variant = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(variants)).cast("int")
-    return encode(text.cast("string"), variant)
+    # Else Spark would encode a text again for each expression on its pieces.
+    return encode.asNondeterministic()(text.cast("string"), variant)
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
