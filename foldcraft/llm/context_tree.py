@@ -31,7 +31,7 @@ BLOCK_BYTES = 24 << 20
 SLICE = 1 << 20
 WORD_FLAG = np.uint64(1 << 62)
 #: Distinct keys that a task counts before it passes them on.
-KEYS_IN_TASK = 4_000_000
+KEYS_IN_TASK = 1_000_000
 #: Distinct byte runs that a task mixes contexts for, on average.
 RUNS_IN_GROUP = 500_000
 
@@ -51,18 +51,12 @@ def word_keys(text: bytes) -> np.ndarray:
     return hashes(words, len(words)) >> np.uint64(2) | WORD_FLAG
 
 
-def _counted(keys: list[np.ndarray], weights: list[np.ndarray] | None = None):
-    """Distinct keys and their summed weights (1 each if None)."""
-    keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-    if weights is None:
-        keys.sort()
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else keys[:0]
-        return keys[starts.astype(np.int64)], np.diff(np.r_[starts, len(keys)]).astype(np.int64)
-    weights = np.concatenate(weights)
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[starts], np.add.reduceat(weights[order], starts)
+def _counted(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each occurs."""
+    keys = np.concatenate([*keys, np.zeros(0, np.uint64)])
+    keys.sort()
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[starts], np.diff(np.r_[starts, len(keys)])
 
 
 class _KeyCounts:
@@ -76,15 +70,21 @@ class _KeyCounts:
         for keys in (*byte_runs(text), word_keys(text)):
             self.waiting[counts].append(keys)
             self.size += len(keys)
-        if self.size > 2 * SLICE:
+        if self.size > SLICE:
             self.merge()
 
     def merge(self) -> None:
-        trained, n = _counted(self.waiting[True])
-        other, m = _counted(self.waiting[False])
-        if self.size:
-            self.keys, self.counts = _counted([self.keys, trained, other],
-                                              [self.counts, n, np.zeros_like(m)])
+        """Add waiting keys to the sorted ones, in place where a key is known."""
+        for counts, waiting in self.waiting.items():
+            keys, n = _counted(waiting)
+            at = np.searchsorted(self.keys, keys)
+            known = at < len(self.keys)
+            known[known] = self.keys[at[known]] == keys[known]
+            if counts:
+                self.counts[at[known]] += n[known]
+            at, keys, n = at[~known], keys[~known], n[~known]
+            self.keys = np.insert(self.keys, at, keys)
+            self.counts = np.insert(self.counts, at, n if counts else 0)
         self.waiting, self.size = {True: [], False: []}, 0
 
 
@@ -105,6 +105,7 @@ def _count_keys(batches):
             yield result()
             found = _KeyCounts()
     yield result()
+    pa.default_memory_pool().release_unused()  # workers are used again
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -279,9 +280,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                  pa.array(keys.keys.view(np.int64))], ["block", "key"])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # of the block before
         keys, values = (answers.column(c).to_numpy() for c in ("key", "value"))
         order = np.argsort(keys)
         keys, values = keys[order].view(np.uint64), values[order]
+        del order
         end = math.log10(ends + 1)
         out = []
         for piece in texts.select(["text"]).to_batches(max_chunksize=256):
