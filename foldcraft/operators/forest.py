@@ -1,83 +1,211 @@
-"""Random forests per fold with Spark MLlib.
-
-MLlib grows all trees of a forest level by level over the distributed rows and
-aggregates split statistics on the executors.  One forest is fitted per fold
-on the rows of the other folds; the K fits are submitted from parallel driver
-threads so their jobs share the cluster.  Trees are grown as deep as MLlib
-allows (30 levels), with single-row leaves allowed, to approximate fully grown
-trees; forests score with the mean of their trees (class-1 share of the
-leaves for classifiers).
+"""Random forests and extra trees: many full-grown trees for every fold at once.
+
+Trees are independent, so each task grows some of them.  All tasks share one
+block of training rows, at most MAX_FIT_ROWS of them, as a broadcast variable.
+A tree grows level by level with NumPy over all open nodes at once, until
+leaves are pure or hold equal features.  Its random draws depend on seed, fold
+and tree number alone, so a task that runs again grows the same trees.
+
+Grown trees are rows of a table (``fold, tree, feature, at, left``) and never
+pass through the driver.  To score rows of any number, blocks of rows meet parts
+of the forest in a shuffle, and each row's leaf values are summed up.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.operators.training_set import TrainingSet
-
-MAX_DEPTH = 30
-MAX_BINS = 256
-
-
-def _assembler(features: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="error")
-
-
-def _estimator(preset: str, opts: dict, seed: int, label: str):
-    common = dict(featuresCol="_features", labelCol=label, numTrees=int(opts["n_trees"]),
-                  maxDepth=MAX_DEPTH, maxBins=MAX_BINS, minInstancesPerNode=1,
-                  minInfoGain=0.0, bootstrap=bool(opts.get("bootstrap", True)),
-                  subsamplingRate=1.0, seed=seed, maxMemoryInMB=256, cacheNodeIds=True,
-                  featureSubsetStrategy=opts.get("max_features", "auto"))
-    if preset.endswith("_clf"):
-        return RandomForestClassifier(impurity="gini", **common)
-    return RandomForestRegressor(impurity="variance", **common)
-
-
-def fit_random_forest(preset: str, ts: TrainingSet, folds: list[int], opts: dict, seed: int):
-    from foldcraft.operators.presets import FittedFolds
-
-    assembled = _assembler(ts.features).transform(ts.rows)
-
-    def fit_one(f: int):
-        train = assembled.where(F.col("kfold") != F.lit(f))
-        return f, _estimator(preset, opts, seed, ts.label).fit(train)
-
-    # Fully grown regression forests are large (a leaf per few rows), so their
-    # folds are fitted one after another; classifier folds run side by side.
-    workers = len(folds) if ts.task == "binary" else 1
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        models = dict(pool.map(fit_one, folds))
-    out = FittedFolds(preset, ts.task, ts.features, mllib=models)
-    out.extra["n_trees"] = int(opts["n_trees"])
-    return out
-
-
-def mllib_heldout_scores(fitted, rows: DataFrame) -> DataFrame:
-    """Score each row with its own fold's forest; one transform per fold, unioned."""
-    assembled = _assembler(fitted.features).transform(rows)
-    parts = []
-    for f, model in sorted(fitted.mllib.items()):
-        scored = model.transform(assembled.where(F.col("kfold") == F.lit(f)))
-        if fitted.task == "binary":
-            score = vector_to_array(F.col("probability"))[1]
-        else:
-            score = F.col("prediction")
-        parts.append(scored.select(*rows.columns, score.alias("score")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def save_mllib(fitted, store, model: str, version: str) -> None:
-    """Store each fold's forest with MLlib's own writer under (model, version, fold)."""
-    for f, m in fitted.mllib.items():
-        m.write().overwrite().save(store.mllib_path(model, version, f))
+from foldcraft.session import ensure_checkpoint_dir
+
+#: Forests of larger training sets are fitted on a hashed sample of about this size.
+MAX_FIT_ROWS = 1_000_000
+ROWS_IN_BLOCK = 500_000
+TREES_IN_PART = 25
+PRESETS = ("randomforest_clf", "randomforest_reg", "extratrees_clf", "extratrees_reg")
+TREE_SCHEMA = "fold int, tree int, feature array<int>, at array<double>, left array<int>"
+
+
+def _random_splits(xs, ys, starts, node, allowed, rng):
+    """For each node, the best of one random threshold for every allowed feature."""
+    low, high = np.minimum.reduceat(xs, starts), np.maximum.reduceat(xs, starts)
+    threshold = low + rng.random(low.shape) * (high - low)
+    threshold = np.where(threshold < high, threshold, low)
+    goes_left = xs <= threshold[node]
+    n = np.add.reduceat(goes_left.astype(float), starts)
+    total = np.add.reduceat(goes_left * ys[:, None], starts)
+    n_all = np.diff(np.r_[starts, len(ys)])[:, None]
+    rest = np.add.reduceat(ys, starts)[:, None] - total
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(allowed, total ** 2 / n + rest ** 2 / (n_all - n), -np.inf)
+    which = gain.argmax(axis=1)
+    return which, threshold[np.arange(len(which)), which]
+
+
+def _best_splits(xs, ys, starts, node, allowed, rng):
+    """For each node, the threshold with the least squared error over allowed features."""
+    best = np.full(len(starts), -np.inf)
+    which, threshold = np.zeros(len(starts), np.int64), np.zeros(len(starts))
+    n_all, sum_all = np.diff(np.r_[starts, len(ys)]), np.add.reduceat(ys, starts)
+    for j in range(xs.shape[1]):
+        order = np.lexsort((xs[:, j], node))
+        value, target = xs[order, j], ys[order]
+        running = np.cumsum(target)
+        at = np.flatnonzero((value[1:] > value[:-1]) & (node[1:] == node[:-1])
+                            & allowed[node[1:], j])
+        if not len(at):
+            continue
+        here = node[at]
+        n = at + 1 - starts[here]
+        total = running[at] - (running - target)[starts][here]
+        gain = total ** 2 / n + (sum_all[here] - total) ** 2 / (n_all[here] - n)
+        firsts = np.flatnonzero(np.r_[True, here[1:] != here[:-1]])
+        top = np.repeat(np.maximum.reduceat(gain, firsts), np.diff(np.r_[firsts, len(here)]))
+        hit = np.flatnonzero(gain == top)
+        hit = hit[np.unique(here[hit], return_index=True)[1]]
+        hit = hit[gain[hit] > best[here[hit]]]
+        below, above = value[at[hit]], value[at[hit] + 1]
+        middle = below + (above - below) / 2
+        best[here[hit]], which[here[hit]] = gain[hit], j
+        threshold[here[hit]] = np.where(middle < above, middle, below)
+    return which, threshold
+
+
+def grow_tree(x: np.ndarray, y: np.ndarray, rows: np.ndarray, rng: np.random.Generator,
+              n_candidates: int, random_thresholds: bool) -> tuple[np.ndarray, ...]:
+    """Grow one tree on the given row numbers (repeats count) until no node can split.
+
+    Returns an array each for the nodes' feature (-1 for a leaf), threshold or
+    leaf value, and left child; the right child follows the left.  Every split
+    looks at ``n_candidates`` random features among those that vary in its node.
+    For 0/1 targets, least squared error and Gini impurity choose alike.
+    """
+    choose = _random_splits if random_thresholds else _best_splits
+    levels, starts, n_nodes = [], np.zeros(1, np.int64), 1
+    while True:
+        xs, ys = x[rows], y[rows]
+        sizes = np.diff(np.r_[starts, len(rows)])
+        varies = np.minimum.reduceat(xs, starts) < np.maximum.reduceat(xs, starts)
+        mixed = np.minimum.reduceat(ys, starts) < np.maximum.reduceat(ys, starts)
+        rank = np.where(varies, rng.random(varies.shape), 2.0).argsort(axis=1).argsort(axis=1)
+        allowed = varies & (rank < n_candidates)
+        split = mixed & allowed.any(axis=1)
+        feature, left = np.full(len(starts), -1), np.full(len(starts), -1)
+        at = np.add.reduceat(ys, starts) / sizes
+        at[~mixed] = ys[starts[~mixed]]
+        levels.append((feature, at, left))
+        if not split.any():
+            return tuple(np.concatenate(part) for part in zip(*levels, strict=True))
+        stays = np.repeat(split, sizes)
+        rows, xs, ys, sizes = rows[stays], xs[stays], ys[stays], sizes[split]
+        starts = np.cumsum(sizes) - sizes
+        node = np.repeat(np.arange(len(sizes)), sizes)
+        which, threshold = choose(xs, ys, starts, node, allowed[split], rng)
+        feature[split], at[split] = which, threshold
+        left[split] = n_nodes + 2 * np.arange(len(sizes))
+        n_nodes += 2 * len(sizes)
+        right = (xs[np.arange(len(rows)), which[node]] > threshold[node]).astype(np.int64)
+        rows = rows[np.argsort(2 * node + right, kind="stable")]
+        to_right = np.add.reduceat(right, starts)
+        sizes = np.column_stack([sizes - to_right, to_right]).ravel()
+        starts = np.cumsum(sizes) - sizes
+
+
+def leaf_values(x: np.ndarray, feature: np.ndarray, at: np.ndarray, left: np.ndarray):
+    """The value of the leaf that each row of ``x`` reaches."""
+    node, open_rows = np.zeros(len(x), np.int64), np.arange(len(x))
+    while len(open_rows):
+        here = node[open_rows]
+        inner = feature[here] >= 0
+        open_rows, here = open_rows[inner], here[inner]
+        node[open_rows] = left[here] + (x[open_rows, feature[here]] > at[here])
+    return at[node]
+
+
+def _training_block(ts: TrainingSet, max_rows: int):
+    """Features, target and fold of the training rows, in an order that reruns repeat."""
+    columns = [*ts.features, ts.label, "kfold"]
+    rows = ts.rows.select(F.xxhash64(*ts.rows.columns).alias("hash"), *columns).dropna()
+    share = max_rows / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(F.pmod("hash", F.lit(1 << 30)) < int(share * (1 << 30)))
+    block = rows.toArrow()
+    order = np.argsort(block.column("hash").to_numpy(), kind="stable")
+    table = np.column_stack([block.column(c).to_numpy() for c in columns])[order]
+    return np.ascontiguousarray(table[:, :-2]), table[:, -2].copy(), table[:, -1].astype(np.int64)
+
+
+def fit_forests(preset: str, ts: TrainingSet, folds: list[int], opts: dict,
+                seed: int) -> DataFrame:
+    """Trees of one forest for each fold, grown on the rows of the other folds."""
+    spark = ts.rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    shared = spark.sparkContext.broadcast(
+        _training_block(ts, int(opts.get("max_fit_rows", MAX_FIT_ROWS))))
+    n_trees, bootstrap = int(opts["n_trees"]), bool(opts.get("bootstrap", False))
+    n_candidates = (len(ts.features) if opts["max_features"] == "all"
+                    else max(1, int(len(ts.features) ** 0.5)))
+    random_thresholds = preset.startswith("extratrees")
+
+    def grow(batches):
+        x, y, kfold = shared.value
+        for batch in batches:
+            for number in batch["id"]:
+                fold, tree = folds[number // n_trees], number % n_trees
+                rng = np.random.default_rng([seed, fold, tree])
+                rows = np.flatnonzero(kfold != fold)
+                if not len(rows):
+                    raise ValueError(f"fold {fold} leaves no rows to train on")
+                if bootstrap:
+                    rows = rows[np.sort(rng.integers(0, len(rows), len(rows)))]
+                grown = grow_tree(x, y, rows, rng, n_candidates, random_thresholds)
+                yield pd.DataFrame({"fold": [fold], "tree": [tree],
+                                    **{c: [a] for c, a in zip(("feature", "at", "left"), grown,
+                                                              strict=True)}})
+
+    total = len(folds) * n_trees
+    tasks = min(total, 4 * spark.sparkContext.defaultParallelism)
+    trees = spark.range(0, total, 1, tasks).mapInPandas(grow, TREE_SCHEMA).checkpoint()
+    shared.unpersist()
+    return trees
+
+
+def score_with_forests(rows: DataFrame, trees: DataFrame, features: list[str],
+                       folds: Column) -> DataFrame:
+    """``rows`` plus ``score``, the mean leaf value over all trees of ``folds``.
+
+    ``folds`` is an array: a row's own fold for held-out scores, or all folds for
+    an ensemble.  The score is null where a feature is.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    keyed = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    blocks = keyed.count() // ROWS_IN_BLOCK + 1
+    sizes = trees.agg(F.max("tree"), F.count_distinct("fold")).first()
+    parts = (sizes[0] or 0) // TREES_IN_PART + 1
+    tasks, keys = blocks * parts * max(1, sizes[1]), ["_fold", "_part", "_block"]
+    asked = (keyed.dropna(subset=features)
+             .select("_row", *[F.col(c).cast("double").alias(f"_x{i}")
+                               for i, c in enumerate(features)],
+                     F.pmod(F.xxhash64("_row"), F.lit(blocks)).alias("_block"),
+                     F.explode(folds.cast("array<int>")).alias("_fold"))
+             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    dealt = trees.select(F.col("fold").cast("int").alias("_fold"), "feature", "at", "left",
+                         (F.col("tree") % parts).alias("_part"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+                         .alias("_block"))
+
+    def add_up(block: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+        x = block[[f"_x{i}" for i in range(len(features))]].to_numpy()
+        total = np.zeros(len(x))
+        for feature, at, left in zip(part["feature"], part["at"], part["left"], strict=True):
+            total += leaf_values(x, feature, at, left)
+        return pd.DataFrame({"_row": block["_row"], "_total": total, "_n": len(part)})
+
+    scores = (asked.repartition(tasks, *keys).groupBy(*keys)
+              .cogroup(dealt.repartition(tasks, *keys).groupBy(*keys))
+              .applyInPandas(add_up, "_row long, _total double, _n long")
+              .groupBy("_row").agg((F.sum("_total") / F.sum("_n")).alias("score")))
+    return keyed.join(scores, "_row", "left").drop("_row")

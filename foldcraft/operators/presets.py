@@ -14,13 +14,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldcraft.functions.scoring import FoldModel, TreeNode, fold_score_expr
-from foldcraft.operators import linear, naive_bayes
+from foldcraft.functions.scoring import FoldModel, fold_score_expr
+from foldcraft.operators import forest, linear, naive_bayes
 from foldcraft.operators.training_set import TrainingSet
 
 CLASSIFIERS = ("randomforest_clf", "extratrees_clf", "gradientboost_clf", "xgboost_clf", "svm",
@@ -57,7 +56,7 @@ class FittedFolds:
     features: list[str]
     folds: dict[int, FoldModel] = field(default_factory=dict)
     params: DataFrame | None = None          # extra per-fold parameter table
-    mllib: dict[int, object] = field(default_factory=dict)
+    forests: DataFrame | None = None         # grown trees, one row each
     extra: dict = field(default_factory=dict)
 
     def heldout_score(self) -> Column:
@@ -71,9 +70,8 @@ class FittedFolds:
 
     def score_heldout(self, rows: DataFrame) -> DataFrame:
         """``rows`` (with kfold) plus ``score`` from the row's own fold model."""
-        if self.mllib:
-            from foldcraft.operators.forest import mllib_heldout_scores
-            return mllib_heldout_scores(self, rows)
+        if self.forests is not None:
+            return forest.score_with_forests(rows, self.forests, self.features, F.array("kfold"))
         return rows.withColumn("score", self.heldout_score())
 
     def model_rows(self, spark: SparkSession, model: str, version: str,
@@ -90,12 +88,9 @@ class FittedFolds:
                          float(m.intercept) if m.is_linear else None,
                          [float(w) for w in m.weights] if m.is_linear else None,
                          None if m.is_linear else len(m.trees), model, version, int(f)))
-        for f in sorted(self.mllib):
+        for f in sorted(set(fitted) - set(self.folds)):
             rows.append((model_file_name(model, f, version), self.task, list(self.features),
                          None, None, self.extra.get("n_trees"), model, version, int(f)))
-        for f in sorted(set(fitted) - set(self.folds) - set(self.mllib)):
-            rows.append((model_file_name(model, f, version), self.task, list(self.features),
-                         None, None, None, model, version, int(f)))
         return spark.createDataFrame(rows, MODEL_ROW_SCHEMA)
 
     def tree_rows(self, spark: SparkSession, model: str, version: str) -> DataFrame | None:
@@ -172,12 +167,10 @@ def fit_preset(preset: str, ts: TrainingSet, folds: list[int] | None = None,
     if preset in ("gradientboost_clf", "gradientboost_reg", "xgboost_clf", "xgboost_reg"):
         from foldcraft.operators import boosting
         return boosting.fit_preset(preset, ts, folds, opts, seed)
-    if preset in ("randomforest_clf", "randomforest_reg"):
-        from foldcraft.operators import forest
-        return forest.fit_random_forest(preset, ts, folds, opts, seed)
-    if preset in ("extratrees_clf", "extratrees_reg"):
-        from foldcraft.operators import extra_trees
-        return extra_trees.fit_preset(preset, ts, folds, opts, seed)
+    if preset in forest.PRESETS:
+        return FittedFolds(preset, ts.task, ts.features,
+                           forests=forest.fit_forests(preset, ts, folds, opts, seed),
+                           extra={"n_trees": int(opts["n_trees"])})
     raise PresetError(f"unknown model preset {preset!r}")
 
 
@@ -188,11 +181,3 @@ def score_heldout(fitted: FittedFolds, rows: DataFrame) -> DataFrame:
     if "heldout" in fitted.extra:
         return fitted.extra["heldout"]
     return fitted.score_heldout(rows)
-
-
-def tree_node(feature=None, threshold=None, left=None, right=None, value=None) -> TreeNode:
-    return TreeNode(feature, threshold, left, right, value)
-
-
-def as_array(x) -> np.ndarray:
-    return np.asarray(x, dtype=float)

@@ -83,9 +83,9 @@ def cross_validate(spark: SparkSession, ts: TrainingSet, preset: str, metrics: l
         trees = fitted.tree_rows(spark, preset, version)
         if trees is not None:
             store.save_trees(trees)
-        if fitted.mllib:
-            from foldcraft.operators.forest import save_mllib
-            save_mllib(fitted, store, preset, version)
+        if fitted.forests is not None:
+            store.save_table("forests", fitted.forests.withColumn("model", F.lit(preset))
+                             .withColumn("version", F.lit(version)))
         store.save_model_rows(fitted.model_rows(spark, preset, version, todo))
     heldout = (store.heldout()
                .where((F.col("model") == preset) & (F.col("version") == version)
@@ -171,7 +171,7 @@ def nb_fit_params(spark: SparkSession, data_dir: str, out_dir: str | None = None
     store = open_store(spark, out_dir, "nb_fit_params")
     store.save_table("nb_params", fitted.params.withColumn("model", F.lit("nb_clf"))
                      .withColumn("version", F.lit(version)))
-    store.save_model_rows(fitted.model_rows(spark, "nb_clf", version))
+    store.save_model_rows(fitted.model_rows(spark, "nb_clf", version, list(range(K))))
     store.save_manifest("nb_clf", version, list(range(K)), ts.features)
     return (store.table("nb_params")
             .where((F.col("model") == "nb_clf") & (F.col("version") == version))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from foldcraft.functions.scoring import (FoldModel, MissingFeatureError, MissingFoldError,
                                          TreeNode, check_features, check_folds,
                                          fold_score_rows, mean_of_folds, with_fold_scores)
+from foldcraft.operators import forest
 from foldcraft.sources.csv import write_submission_csv
 from foldcraft.sources.store import scratch_dir
 from foldcraft.sources.tables import TEST_TABLE_FOR_TASK, read_table
@@ -419,8 +420,7 @@ def predict_from_store(spark: SparkSession, store_root: str, table: DataFrame, m
     """Fold-ensemble scores of ``table`` from a model store written by cross-validation.
 
     Fold models stored as rows (linear weights, tree nodes) compile to
-    expressions; forests stored with MLlib's writer are loaded and applied fold
-    by fold.  ``target`` is the unweighted mean of the k fold scores.
+    expressions; stored forests meet blocks of the table in a shuffle.  ``target`` is the unweighted mean of the k fold scores.
     """
     from foldcraft.sources.store import ModelStore
 
@@ -431,11 +431,9 @@ def predict_from_store(spark: SparkSession, store_root: str, table: DataFrame, m
         raise MissingFoldError(f"no models stored under {store_root}")
     if model == "nb_clf":
         return _predict_naive_bayes(store, table, version, k, keep)
-    folds, task = load_fold_models(models, store.trees(), model, version)
-    mllib_folds = sorted(f for f in store.stored_folds(model, version)
-                         if _path_has_mllib(store, model, version, f))
-    if mllib_folds:
-        return _predict_mllib(store, table, model, version, k, keep, task, mllib_folds)
+    if model in forest.PRESETS:
+        return _predict_forest(store, table, model, version, k, keep)
+    folds, _ = load_fold_models(models, store.trees(), model, version)
     check_folds(folds, k)
     check_features(folds, table.columns)
     return with_fold_scores(table, folds).select(*keep, mean_of_folds(folds).alias("target"))
@@ -460,36 +458,16 @@ def _predict_naive_bayes(store, table: DataFrame, version: str, k: int,
     return table.select(*keep, F.when(whole, total / F.lit(float(k))).alias("target"))
 
 
-def _path_has_mllib(store, model: str, version: str, fold: int) -> bool:
-    from foldcraft.sources.store import _path_exists
-
-    return _path_exists(store.spark, store.mllib_path(model, version, fold))
-
-
-def _predict_mllib(store, table, model, version, k, keep, task, folds):
-    from pyspark.ml.classification import RandomForestClassificationModel
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.ml.regression import RandomForestRegressionModel
-
-    if folds != list(range(k)):
+def _predict_forest(store, table: DataFrame, model: str, version: str, k: int,
+                    keep: list[str]) -> DataFrame:
+    """Mean over the stored forests of all folds; null if a feature is."""
+    if store.stored_folds(model, version) != set(range(k)):
         raise MissingFoldError(f"fold models of 0..{k - 1} are not all stored")
-    features = [r["name"] for r in store.manifest()
-                .where((F.col("model") == model) & (F.col("version") == version)
-                       & (F.col("fold") == 0)).orderBy("position").collect()]
+    of_model = (F.col("model") == model) & (F.col("version").cast("string") == version)
+    features = [r["name"] for r in store.manifest().where(of_model & (F.col("fold") == 0))
+                .orderBy("position").collect()]
     check_features([FoldModel(fold=0, features=features)], table.columns)
-    loader = RandomForestClassificationModel if task == "binary" else RandomForestRegressionModel
-    scored = VectorAssembler(inputCols=features, outputCol="_features",
-                             handleInvalid="keep").transform(
-        table.withColumn("_null", F.greatest(*[F.col(c).isNull() for c in features])))
-    for f in folds:
-        m = loader.load(store.mllib_path(model, version, f))
-        m = m.setFeaturesCol("_features").setPredictionCol(f"_p{f}")
-        if task == "binary":
-            m = m.setProbabilityCol(f"_prob{f}").setRawPredictionCol(f"_raw{f}")
-        scored = m.transform(scored)
-        s = vector_to_array(F.col(f"_prob{f}"))[1] if task == "binary" else F.col(f"_p{f}")
-        scored = scored.withColumn(f"_s{f}", s)
-    target = sum((F.col(f"_s{f}") for f in folds[1:]), F.col(f"_s{folds[0]}")) / F.lit(float(k))
-    return scored.select(*keep, F.when(F.col("_null"), F.lit(None).cast("double"))
-                         .otherwise(target).alias("target"))
+    scored = forest.score_with_forests(
+        table.select(*dict.fromkeys([*keep, *features])), store.table("forests").where(of_model),
+        features, F.array(*[F.lit(f) for f in range(k)]))
+    return scored.select(*keep, F.col("score").alias("target"))

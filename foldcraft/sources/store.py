@@ -11,7 +11,7 @@ Layout under ``root``::
     nb_params/     label, feature, prior, mean, variance
     manifest/      position, name
     heldout_scores/  (partitioned by model, version, run_id, fold)
-    mllib/<model>/<version>/fold=<f>/   MLlib models saved with their own writer
+    forests/model=<m>/version=<v>/fold=<f>/   grown trees, one row each
 """
 
 from __future__ import annotations
@@ -139,9 +139,6 @@ class ModelStore:
         out = scores.withColumn("written_at", F.current_timestamp())
         _overwrite_partitions(out, self.path("heldout_scores"), ["model", "version", "run_id", "fold"])
 
-    def mllib_path(self, model: str, version: str, fold: int) -> str:
-        return os.path.join(self.root, "mllib", model, version, f"fold={fold}")
-
     # ---- reads --------------------------------------------------------------
     def _read(self, table: str) -> DataFrame | None:
         path = self.path(table)
