@@ -1,374 +1,144 @@
-"""Histogram gradient boosting that grows every fold's trees in shared passes.
+"""Gradient boosting of every fold at once, one task for each fold's model.
 
 Two styles share one engine:
 
-* ``gbt`` - first-order boosting: each round fits a depth-limited regression
-  tree to the negative gradient with the squared-error split gain
-  ``GL^2/nL + GR^2/nR - G^2/n``; leaves take a Newton step ``-G/H`` (the mean
-  residual for squared error), scaled by the learning rate.  It starts from
-  the training mean (regression) or the log-odds of the class-1 share.
-* ``xgb`` - second-order boosting (Chen and Guestrin, 2016): split gain
-  ``GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l)`` with L2 penalty ``l`` and a minimum
-  child Hessian of 1; leaves ``-G/(H+l)`` times the learning rate.
+* ``gbt`` - first-order boosting: each round fits a regression tree to the
+  negative gradient by squared error; leaves take a Newton step, the mean
+  residual for squared error.
+* ``xgb`` - second-order boosting (Chen and Guistrin, 2016): splits and leaves
+  weigh rows by their Hessian, with an L2 penalty on leaf values.
 
-Features are cut once into at most 256 quantile bins.  The state table holds,
-per row, its bins and one running margin per fold model.  A tree level is one
-pass: every task routes its rows through the current round's splits with
-NumPy and adds gradient / Hessian / count histograms per (fold model, node,
-feature, bin); only those histograms (their size depends on the model, not the
-data) are summed and reach the driver, which picks the splits.  Applying a
-finished tree to the margins is a lazy ``mapInPandas`` from the last reliable
-checkpoint (materialised by the next round's first pass), and every few rounds
-the state is checkpointed to the shared checkpoint folder, so plans never nest,
-lineage stays short and lost executors recompute little.
+Rounds depend on each other but folds do not.  All tasks share one block of
+training rows, as for forests; each takes the rows of the other folds, cuts
+their features into at most MAX_BINS quantile bins and grows its trees from
+histograms.  Trees have the form of :data:`foldcraft.operators.forest.TREE_SCHEMA`.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from foldcraft.functions.scoring import FoldModel, TreeNode
-from foldcraft.operators.partials import iteration_partitions, sum_partials
+from foldcraft.operators.forest import MAX_FIT_ROWS, TREE_SCHEMA, training_block
 from foldcraft.operators.training_set import TrainingSet
 from foldcraft.session import ensure_checkpoint_dir
 
 MAX_BINS = 256
-CHECKPOINT_EVERY = 8
 MIN_GAIN = 1e-10
+#: Rows (gbt) or Hessian (xgb) that either side of a split needs.
+MIN_CHILD_WEIGHT = 1.0
 
 
-def quantile_edges(rows: DataFrame, features: list[str], max_bins: int = MAX_BINS,
-                   accuracy: int = 20_000) -> list[np.ndarray]:
-    """Cut points of each feature at its approximate (i / max_bins) quantiles."""
-    probs = [i / max_bins for i in range(1, max_bins)]
-    row = rows.agg(*[F.percentile_approx(c, probs, accuracy).alias(f"q{j}")
-                     for j, c in enumerate(features)]).first()
-    return [np.unique(np.asarray([v for v in row[f"q{j}"] if v is not None], dtype=float))
-            for j in range(len(features))]
+def quantile_bins(x: np.ndarray, max_bins: int = MAX_BINS) -> tuple[np.ndarray, np.ndarray]:
+    """Bin of every value, by feature, and the largest value of each bin but the last."""
+    places = np.arange(1, max_bins) / max_bins
+    cuts = [np.unique(np.quantile(column, places, method="lower")) for column in x.T]
+    bins = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T, strict=True)])
+    edges = np.full((len(cuts), max_bins - 1), np.inf)
+    for row, c in zip(edges, cuts, strict=True):
+        row[:len(c)] = c
+    return bins, edges
 
 
-def _grad_hess(loss: str, m: np.ndarray, y: np.ndarray):
-    if loss == "logistic":
-        p = np.exp(-np.logaddexp(0.0, -m))
-        return p - y, p * (1.0 - p)
-    return m - y, np.ones_like(m)
+def grow_tree(bins: np.ndarray, edges: np.ndarray, gradient: np.ndarray, hessian: np.ndarray,
+              weight: np.ndarray, depth: int, rate: float, l2: float):
+    """One tree, and what it adds to each row's margin.
 
-
-def _route(bins: np.ndarray, feat: np.ndarray, thr: np.ndarray, levels: int) -> np.ndarray:
-    """Node of every (row, fold model) after ``levels`` levels; -1 once in a leaf.
-
-    ``feat``/``thr`` are (models, nodes) arrays in heap order; feat < 0 marks a
-    node that is not split.
+    ``weight`` stands for a row in the split gain: 1 or its Hessian.
     """
-    n, k = bins.shape[0], feat.shape[0]
-    node = np.zeros((n, k), dtype=np.int64)
-    cols = np.arange(k)[None, :]
-    rows = np.arange(n)[:, None]
-    for _ in range(levels):
-        safe = np.maximum(node, 0)
-        f = feat[cols, safe]
-        split = (node >= 0) & (f >= 0)
-        b = bins[rows, np.maximum(f, 0)]
-        child = 2 * safe + 1 + (b > thr[cols, safe])
-        node = np.where(split, child, -1)
-    return node
-
-
-def _leaf_of(bins: np.ndarray, feat: np.ndarray, thr: np.ndarray, depth: int) -> np.ndarray:
-    """Leaf node of every (row, fold model) in complete trees of at most ``depth`` levels."""
-    n, k = bins.shape[0], feat.shape[0]
-    node = np.zeros((n, k), dtype=np.int64)
-    cols = np.arange(k)[None, :]
-    rows = np.arange(n)[:, None]
-    for _ in range(depth):
-        f = feat[cols, node]
-        split = f >= 0
-        b = bins[rows, np.maximum(f, 0)]
-        node = np.where(split, 2 * node + 1 + (b > thr[cols, node]), node)
-    return node
-
-
-class _Booster:
-    def __init__(self, ts: TrainingSet, folds: list[int], style: str, loss: str, rounds: int,
-                 depth: int, rate: float, l2: float, min_child_weight: float,
-                 track_loss: bool):
-        self.ts, self.folds, self.style, self.loss = ts, folds, style, loss
-        self.rounds, self.depth, self.rate, self.l2 = rounds, depth, rate, l2
-        self.mcw, self.track_loss = min_child_weight, track_loss
-        self.d = len(ts.features)
-        self.k = len(folds)
-        self.n_nodes = 2 ** depth - 1
-        self.n_all = 2 ** (depth + 1) - 1
-
-    # ---- setup --------------------------------------------------------------
-    def initial_state(self) -> DataFrame:
-        ts = self.ts
-        self.edges = quantile_edges(ts.rows, ts.features)
-        self.B = max(len(e) for e in self.edges) + 1
-        sums = {r["kfold"]: (float(r["s"]), int(r["n"])) for r in
-                ts.rows.groupBy("kfold").agg(F.sum(ts.label).alias("s"),
-                                             F.count(F.lit(1)).alias("n")).collect()}
-        self.base = {}
-        self.n_train = {}
-        for f in self.folds:
-            s = sum(v[0] for g, v in sums.items() if g != f)
-            n = sum(v[1] for g, v in sums.items() if g != f)
-            mean = s / n
-            self.n_train[f] = n
-            if self.loss == "logistic":
-                mean = min(max(mean, 1e-12), 1 - 1e-12)
-                self.base[f] = float(np.log(mean / (1 - mean)))
-            else:
-                self.base[f] = mean
-        n_rows = sum(v[1] for v in sums.values())
-        edges, feats, folds, base = self.edges, ts.features, self.folds, self.base
-        label = ts.label
-        schema = T.StructType(
-            [T.StructField("id", T.LongType()), T.StructField("kfold", T.IntegerType()),
-             T.StructField("y", T.DoubleType())]
-            + [T.StructField(f"b{j}", T.IntegerType()) for j in range(len(feats))]
-            + [T.StructField(f"m{i}", T.DoubleType()) for i in range(len(folds))])
-
-        def to_bins(batches):
-            for pdf in batches:
-                out = pd.DataFrame({"id": pdf["id"].astype("int64"),
-                                    "kfold": pdf["kfold"].astype("int32"),
-                                    "y": pdf[label].astype("float64")})
-                for j, c in enumerate(feats):
-                    out[f"b{j}"] = np.searchsorted(edges[j], pdf[c].to_numpy(dtype=float),
-                                                   side="left").astype("int32")
-                for i, f in enumerate(folds):
-                    out[f"m{i}"] = base[f]
-                yield out
-
-        state = ts.rows.repartition(iteration_partitions(n_rows)).mapInPandas(to_bins, schema)
-        return state.persist(StorageLevel.MEMORY_AND_DISK)
-
-    # ---- one level ----------------------------------------------------------
-    def level_histograms(self, state: DataFrame, feat: np.ndarray, thr: np.ndarray,
-                         level: int, with_loss: bool) -> np.ndarray:
-        d, k, B, loss, folds = self.d, self.k, self.B, self.loss, self.folds
-        n_level = 2 ** level
-        offset = n_level - 1
-        size = 3 * k * n_level * d * B
-        total = size + (k if with_loss else 0)
-        cols = ["kfold", "y", *[f"b{j}" for j in range(d)], *[f"m{i}" for i in range(k)]]
-        fold_ids = np.asarray(folds)
-
-        def partial(pdf):
-            bins = pdf[[f"b{j}" for j in range(d)]].to_numpy(dtype=np.int64)
-            m = pdf[[f"m{i}" for i in range(k)]].to_numpy(dtype=float)
-            y = pdf["y"].to_numpy(dtype=float)
-            train = pdf["kfold"].to_numpy()[:, None] != fold_ids[None, :]
-            g, h = _grad_hess(loss, m, y[:, None])
-            node = _route(bins, feat, thr, level) if level else np.zeros_like(m, dtype=np.int64)
-            active = train & (node >= 0)
-            r, i = np.nonzero(active)
-            base_key = (i * n_level + (node[r, i] - offset)) * d
-            keys = ((base_key[:, None] + np.arange(d)[None, :]) * B + bins[r]).ravel()
-            gw = np.repeat(g[r, i], d)
-            hw = np.repeat(h[r, i], d)
-            out = np.zeros(total)
-            block = k * n_level * d * B
-            out[:block] = np.bincount(keys, weights=gw, minlength=block)
-            out[block:2 * block] = np.bincount(keys, weights=hw, minlength=block)
-            out[2 * block:3 * block] = np.bincount(keys, minlength=block)
-            if with_loss:
-                if loss == "logistic":
-                    lv = np.logaddexp(0.0, m) - y[:, None] * m
-                else:
-                    lv = (y[:, None] - m) ** 2
-                out[size:] = np.where(train, lv, 0.0).sum(axis=0)
-            return out
-
-        return sum_partials(state, cols, partial, total)
-
-    def choose_splits(self, hist: np.ndarray, level: int, feat, thr, stats, leaves):
-        """Pick the best split of every open node at ``level``; record leaves."""
-        k, d, B = self.k, self.d, self.B
-        n_level = 2 ** level
-        offset = n_level - 1
-        block = k * n_level * d * B
-        G = hist[:block].reshape(k, n_level, d, B)
-        H = hist[block:2 * block].reshape(k, n_level, d, B)
-        C = hist[2 * block:3 * block].reshape(k, n_level, d, B)
-        GL, HL, CL = (np.cumsum(a, axis=3)[..., :-1] for a in (G, H, C))
-        Gt, Ht, Ct = (a[:, :, 0, :].sum(axis=2)[:, :, None, None] for a in (G, H, C))
-        GR, HR, CR = Gt - GL, Ht - HL, Ct - CL
-        with np.errstate(divide="ignore", invalid="ignore"):
-            if self.style == "xgb":
-                lam = self.l2
-                gain = GL ** 2 / (HL + lam) + GR ** 2 / (HR + lam) - Gt ** 2 / (Ht + lam)
-                ok = (HL >= self.mcw) & (HR >= self.mcw) & (CL > 0) & (CR > 0)
-            else:
-                gain = GL ** 2 / CL + GR ** 2 / CR - Gt ** 2 / Ct
-                ok = (CL > 0) & (CR > 0)
-        gain = np.where(ok & np.isfinite(gain), gain, -np.inf)
-        flat = gain.reshape(k, n_level, -1)
-        best = flat.argmax(axis=2)
-        best_gain = np.take_along_axis(flat, best[..., None], axis=2)[..., 0]
-        for i in range(k):
-            for ln in range(n_level):
-                node = offset + ln
-                if (i, node) not in stats:
-                    continue
-                if level < self.depth and best_gain[i, ln] > MIN_GAIN:
-                    j, b = divmod(int(best[i, ln]), B - 1)
-                    feat[i, node], thr[i, node] = j, b
-                    gl, hl, cl = GL[i, ln, j, b], HL[i, ln, j, b], CL[i, ln, j, b]
-                    g, h, c = stats[(i, node)]
-                    stats[(i, 2 * node + 1)] = (gl, hl, cl)
-                    stats[(i, 2 * node + 2)] = (g - gl, h - hl, c - cl)
-                else:
-                    leaves[(i, node)] = stats[(i, node)]
-
-    def leaf_value(self, g: float, h: float) -> float:
-        if self.style == "xgb":
-            return -self.rate * g / (h + self.l2)
-        return 0.0 if h <= 1e-12 else -self.rate * g / h
-
-    # ---- boosting loop ------------------------------------------------------
-    def run(self):
-        ensure_checkpoint_dir(self.ts.rows.sparkSession)
-        initial = self.initial_state()
-        base = initial.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-        initial.unpersist()
-        state = base
-        pending = []
-        k, d = self.k, self.d
-        trees = {i: [] for i in range(k)}
-        losses = {i: [] for i in range(k)}
-        previous = None
-        for rnd in range(self.rounds):
-            feat = np.full((k, self.n_all), -1, dtype=np.int64)
-            thr = np.zeros((k, self.n_all), dtype=np.int64)
-            stats, leaves = {}, {}
-            for level in range(self.depth):
-                with_loss = self.track_loss and level == 0
-                hist = self.level_histograms(state, feat, thr, level, with_loss)
-                if previous is not None:
-                    previous.unpersist()
-                    previous = None
-                if level == 0:
-                    block = k * d * self.B
-                    for i in range(k):
-                        stats[(i, 0)] = (hist[:block].reshape(k, d, self.B)[i, 0].sum(),
-                                         hist[block:2 * block].reshape(k, d, self.B)[i, 0].sum(),
-                                         hist[2 * block:3 * block].reshape(k, d, self.B)[i, 0]
-                                         .sum())
-                    if with_loss:
-                        tail = hist[3 * block:]
-                        for i, f in enumerate(self.folds):
-                            losses[i].append(tail[i] / self.n_train[f])
-                self.choose_splits(hist, level, feat, thr, stats, leaves)
-            # Children of the last level's splits are leaves.
-            for key, st in stats.items():
-                if key not in leaves and feat[key[0], key[1]] < 0:
-                    leaves[key] = st
-            values = np.zeros((k, self.n_all))
-            for (i, node), (g, h, _) in leaves.items():
-                values[i, node] = self.leaf_value(g, h)
-            for i in range(k):
-                trees[i].append((feat[i].copy(), thr[i].copy(), values[i].copy()))
-            pending.append((feat.copy(), thr.copy(), values))
-            # The next state applies the trees grown since the last checkpoint to
-            # the checkpointed margins in one step, so plans never nest.
-            previous = state if state is not base else None
-            if len(pending) >= CHECKPOINT_EVERY:
-                fresh = self.apply_trees(base, pending).checkpoint(eager=True)
-                base.unpersist()
-                base = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-                pending = []
-                state = base
-            else:
-                state = self.apply_trees(base, pending).persist(StorageLevel.MEMORY_AND_DISK)
-        if self.track_loss:
-            hist = self.level_histograms(state, np.full((k, self.n_all), -1, dtype=np.int64),
-                                         np.zeros((k, self.n_all), dtype=np.int64), 0, True)
-            tail = hist[3 * k * d * self.B:]
-            for i, f in enumerate(self.folds):
-                losses[i].append(tail[i] / self.n_train[f])
-        if previous is not None:
-            previous.unpersist()
-        self.state, self.trees, self.losses = state, trees, losses
-        return self
-
-    def apply_trees(self, state: DataFrame, pending: list) -> DataFrame:
-        """Add the leaf values of ``pending`` trees to every row's margins."""
-        d, k, depth = self.d, self.k, self.depth
-        schema = state.schema
-        trees = list(pending)
-
-        def update(batches):
-            cols = np.arange(k)[None, :]
-            for pdf in batches:
-                bins = pdf[[f"b{j}" for j in range(d)]].to_numpy(dtype=np.int64)
-                out = pdf.copy()
-                m = pdf[[f"m{i}" for i in range(k)]].to_numpy(dtype=float)
-                for feat, thr, values in trees:
-                    leaf = _leaf_of(bins, feat, thr, depth)
-                    m = m + values[cols, leaf]
-                for i in range(k):
-                    out[f"m{i}"] = m[:, i]
-                yield out
-
-        return state.mapInPandas(update, schema)
-
-    # ---- results ------------------------------------------------------------
-    def fold_models(self) -> dict[int, FoldModel]:
-        feats = self.ts.features
-        out = {}
-        for i, f in enumerate(self.folds):
-            node_trees = [{0: TreeNode(None, None, None, None, self.base[f])}]
-            for feat, thr, values in self.trees[i]:
-                nodes = {}
-                stack = [0]
-                while stack:
-                    n = stack.pop()
-                    if feat[n] >= 0:
-                        j = int(feat[n])
-                        nodes[n] = TreeNode(feats[j], float(self.edges[j][thr[n]]),
-                                            2 * n + 1, 2 * n + 2, None)
-                        stack += [2 * n + 1, 2 * n + 2]
-                    else:
-                        nodes[n] = TreeNode(None, None, None, None, float(values[n]))
-                node_trees.append(nodes)
-            out[f] = FoldModel(fold=f, features=list(feats), trees=node_trees, combine="sum",
-                               link="sigmoid" if self.loss == "logistic" else "identity")
-        return out
-
-    def heldout(self) -> DataFrame:
-        """id, kfold, label and score of each row under its own fold's model."""
-        margin = None
-        for i, f in enumerate(self.folds):
-            c = F.col(f"m{i}")
-            margin = F.when(F.col("kfold") == f, c) if margin is None else \
-                margin.when(F.col("kfold") == f, c)
-        score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) if self.loss == "logistic" \
-            else margin
-        return self.state.where(F.col("kfold").isin(self.folds)).select(
-            "id", "kfold", F.col("y").alias(self.ts.label), score.alias("score"))
-
-
-def fit(ts: TrainingSet, folds: list[int], style: str, rounds: int, depth: int, rate: float,
-        l2: float = 1.0, min_child_weight: float = 1.0, track_loss: bool = False) -> _Booster:
-    loss = "logistic" if ts.task == "binary" else "squared"
-    return _Booster(ts, folds, style, loss, rounds, depth, rate, l2, min_child_weight,
-                    track_loss).run()
-
-
-def fit_preset(preset: str, ts: TrainingSet, folds: list[int], opts: dict, seed: int):
-    from foldcraft.operators.presets import FittedFolds
-
-    style = "xgb" if preset.startswith("xgboost") else "gbt"
-    booster = fit(ts, folds, style, opts["rounds"], opts["depth"], opts["rate"],
-                  opts.get("l2", 1.0), track_loss=opts.get("track_loss", False))
-    out = FittedFolds(preset, ts.task, ts.features, folds=booster.fold_models())
-    out.extra["heldout"] = booster.heldout()
-    out.extra["loss_curve"] = {f: booster.losses[i] for i, f in enumerate(folds)}
-    return out
+    n_features, n_bins = len(bins), edges.shape[1] + 1
+    added = np.zeros(len(gradient))
+    rows, node = np.arange(len(gradient)), np.zeros(len(gradient), np.int64)
+    levels, count, n_nodes = [], 1, 1
+    for level in range(depth + 1):
+        g, w = gradient[rows], weight[rows]
+        total, curve = np.bincount(node, g, count), np.bincount(node, hessian[rows], count) + l2
+        at = -rate * np.divide(total, curve, out=np.zeros(count), where=curve > 1e-12)
+        feature, left = np.full(count, -1), np.full(count, -1)
+        levels.append((feature, at, left))
+        leaf, split = at.copy(), np.zeros(count, bool)
+        if level < depth:
+            all_weight = np.bincount(node, w, count)
+            best, cut = total ** 2 / (all_weight + l2) + MIN_GAIN, np.zeros(count, np.int64)
+            for j in range(n_features):
+                cell = node * n_bins + bins[j, rows]
+                below, n = (np.bincount(cell, v, count * n_bins).reshape(count, n_bins)
+                            .cumsum(axis=1)[:, :-1] for v in (g, w))
+                above, rest = total[:, None] - below, all_weight[:, None] - n
+                fits = (n >= MIN_CHILD_WEIGHT) & (rest >= MIN_CHILD_WEIGHT)
+                gain = np.where(fits, below ** 2 / np.maximum(n + l2, 1e-12)
+                                + above ** 2 / np.maximum(rest + l2, 1e-12), -np.inf)
+                top = gain.argmax(axis=1)
+                gain = gain[np.arange(count), top]
+                better = gain > best
+                best[better], cut[better], feature[better] = gain[better], top[better], j
+            split = feature >= 0
+            at[split] = edges[feature[split], cut[split]]
+            left[split] = n_nodes + 2 * np.arange(split.sum())
+        stays = split[node]
+        added[rows[~stays]] = leaf[node[~stays]]
+        if not split.any():
+            break
+        rows, node = rows[stays], node[stays]
+        right = bins[feature[node], rows] > cut[node]
+        node = 2 * (np.cumsum(split) - 1)[node] + right
+        count = 2 * int(split.sum())
+        n_nodes += count
+    return tuple(np.concatenate(part) for part in zip(*levels, strict=True)), added
+
+
+def boost(x: np.ndarray, y: np.ndarray, style: str, logistic: bool, rounds: int, depth: int,
+          rate: float, l2: float):
+    """Yield each tree and the mean training loss after it; tree 0 is the starting value.
+
+    The loss is the squared error, or the log loss where ``logistic``.
+    """
+    bins, edges = quantile_bins(x)
+    start = float(y.mean())
+    if logistic:
+        start = min(max(start, 1e-12), 1 - 1e-12)
+        start = float(np.log(start / (1 - start)))
+    tree = np.array([-1]), np.array([start]), np.array([-1])
+    margin, ones = np.full(len(y), start), np.ones(len(y))
+    for done in range(rounds + 1):
+        loss = np.logaddexp(0.0, margin) - y * margin if logistic else (y - margin) ** 2
+        yield tree, float(loss.mean())
+        if done < rounds:
+            p = np.exp(-np.logaddexp(0.0, -margin)) if logistic else margin
+            hessian = p * (1 - p) if logistic else ones
+            tree, added = grow_tree(bins, edges, p - y, hessian,
+                                    hessian if style == "xgb" else ones, depth, rate, l2)
+            margin += added
+
+
+def fit_boosted(ts: TrainingSet, folds: list[int], style: str, rounds: int, depth: int,
+                rate: float, l2: float = 0.0, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """Boosted trees of each fold, fitted on the rows of the other folds.
+
+    Returns the columns of TREE_SCHEMA and ``loss``, the mean training loss after
+    that tree.  Training sets of over ``max_fit_rows`` rows are sampled by hash.
+    """
+    spark = ts.rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    shared = spark.sparkContext.broadcast(training_block(ts, max_fit_rows))
+    logistic = ts.task == "binary"
+
+    def fit(batches):
+        x, y, kfold = shared.value
+        for batch in batches:
+            for fold in (folds[i] for i in batch["id"]):
+                rows = kfold != fold
+                if not rows.any():
+                    raise ValueError(f"fold {fold} leaves no rows to train on")
+                grown = list(boost(x[rows], y[rows], style, logistic, rounds, depth, rate, l2))
+                yield pd.DataFrame({
+                    "fold": fold, "tree": range(len(grown)),
+                    **{c: [tree[i] for tree, _ in grown]
+                       for i, c in enumerate(("feature", "at", "left"))},
+                    "loss": [loss for _, loss in grown]})
+
+    trees = spark.range(0, len(folds), 1, max(1, len(folds))).mapInPandas(
+        fit, f"{TREE_SCHEMA}, loss double").checkpoint()
+    shared.unpersist()
+    return trees

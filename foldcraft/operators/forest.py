@@ -125,7 +125,7 @@ def leaf_values(x: np.ndarray, feature: np.ndarray, at: np.ndarray, left: np.nda
     return at[node]
 
 
-def _training_block(ts: TrainingSet, max_rows: int):
+def training_block(ts: TrainingSet, max_rows: int):
     """Features, target and fold of the training rows, in an order that reruns repeat."""
     columns = [*ts.features, ts.label, "kfold"]
     rows = ts.rows.select(F.xxhash64(*ts.rows.columns).alias("hash"), *columns).dropna()
@@ -144,7 +144,7 @@ def fit_forests(preset: str, ts: TrainingSet, folds: list[int], opts: dict,
     spark = ts.rows.sparkSession
     ensure_checkpoint_dir(spark)
     shared = spark.sparkContext.broadcast(
-        _training_block(ts, int(opts.get("max_fit_rows", MAX_FIT_ROWS))))
+        training_block(ts, int(opts.get("max_fit_rows", MAX_FIT_ROWS))))
     n_trees, bootstrap = int(opts["n_trees"]), bool(opts.get("bootstrap", False))
     n_candidates = (len(ts.features) if opts["max_features"] == "all"
                     else max(1, int(len(ts.features) ** 0.5)))
@@ -174,17 +174,20 @@ def fit_forests(preset: str, ts: TrainingSet, folds: list[int], opts: dict,
 
 
 def score_with_forests(rows: DataFrame, trees: DataFrame, features: list[str],
-                       folds: Column) -> DataFrame:
-    """``rows`` plus ``score``, the mean leaf value over all trees of ``folds``.
-
-    ``folds`` is an array: a row's own fold for held-out scores, or all folds for
-    an ensemble.  The score is null where a feature is.
+                       folds: Column, boosted: bool = False, sigmoid: bool = False,
+                       trees_in_part: int = TREES_IN_PART) -> DataFrame:
+    """``rows`` plus ``score``, the mean score over the models of ``folds``.
+
+    A model's score is the mean of its trees' leaf values, or their sum if
+    ``boosted``, through the logistic function if ``sigmoid``.  ``folds`` is an
+    array: a row's own fold for held-out scores, or all folds for an ensemble.
+    The score is null where a feature is.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     keyed = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     blocks = keyed.count() // ROWS_IN_BLOCK + 1
     sizes = trees.agg(F.max("tree"), F.count_distinct("fold")).first()
-    parts = (sizes[0] or 0) // TREES_IN_PART + 1
+    parts = (sizes[0] or 0) // trees_in_part + 1
     tasks, keys = blocks * parts * max(1, sizes[1]), ["_fold", "_part", "_block"]
     asked = (keyed.dropna(subset=features)
              .select("_row", *[F.col(c).cast("double").alias(f"_x{i}")
@@ -202,10 +205,16 @@ def score_with_forests(rows: DataFrame, trees: DataFrame, features: list[str],
         total = np.zeros(len(x))
         for feature, at, left in zip(part["feature"], part["at"], part["left"], strict=True):
             total += leaf_values(x, feature, at, left)
-        return pd.DataFrame({"_row": block["_row"], "_total": total, "_n": len(part)})
+        return pd.DataFrame({"_row": block["_row"], "_fold": block["_fold"], "_total": total,
+                             "_n": len(part)})
+
+    score = F.sum("_total") if boosted else F.sum("_total") / F.sum("_n")
+    if sigmoid:
+        score = 1 / (1 + F.exp(-score))
 
     scores = (asked.repartition(tasks, *keys).groupBy(*keys)
               .cogroup(dealt.repartition(tasks, *keys).groupBy(*keys))
-              .applyInPandas(add_up, "_row long, _total double, _n long")
-              .groupBy("_row").agg((F.sum("_total") / F.sum("_n")).alias("score")))
+              .applyInPandas(add_up, "_row long, _fold int, _total double, _n long")
+              .groupBy("_row", "_fold").agg(score.alias("score"))
+              .groupBy("_row").agg(F.avg("score").alias("score")))
     return keyed.join(scores, "_row", "left").drop("_row")

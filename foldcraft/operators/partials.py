@@ -1,6 +1,6 @@
 """Distributed partial sums for iterative learners.
 
-Iterative fits (Newton steps, boosting rounds, tree levels) need many small
+Iterative fits, such as Newton steps, need many small
 aggregations with new parameters each time.  Compiling a fresh wide Spark
 expression per iteration costs more than the pass itself, so each task instead
 reduces its partition with vectorised NumPy into a sparse vector of partial
@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 
 # Up to this many partitions the partial vectors are summed on the driver.
 DIRECT_PARTITIONS = 4
-# Rows per partition for data that iterative learners keep in memory.
-ROWS_PER_PARTITION = 1_000_000
 
 _PARTIAL_SCHEMA = T.StructType([T.StructField("k", T.LongType()),
                                 T.StructField("v", T.DoubleType())])
@@ -56,8 +54,3 @@ def sum_partials(df: DataFrame, columns: list[str],
     for r in rows:
         out[r["k"]] = r["v"]
     return out
-
-
-def iteration_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """Partitions for data an iterative learner scans many times."""
-    return max(1, -(-n_rows // rows_per_partition))

@@ -16,10 +16,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from foldcraft.functions.scoring import FoldModel, fold_score_expr
-from foldcraft.operators import forest, linear, naive_bayes
+from foldcraft.operators import boosting, forest, linear, naive_bayes
 from foldcraft.operators.training_set import TrainingSet
 
 CLASSIFIERS = ("randomforest_clf", "extratrees_clf", "gradientboost_clf", "xgboost_clf", "svm",
@@ -41,6 +40,18 @@ PRESET_DEFAULTS: dict[str, dict] = {
     "xgboost_reg": {"rounds": 1000, "depth": 6, "rate": 0.001, "l2": 1.0},
 }
 SEED = 7
+BOOSTED = ("gradientboost_clf", "gradientboost_reg", "xgboost_clf", "xgboost_reg")
+TREE_PRESETS = forest.PRESETS + BOOSTED
+#: Boosted trees are small, so a task scores more of them than of full-grown ones.
+BOOSTED_TREES_IN_PART = 250
+
+
+def tree_scoring(preset: str) -> dict:
+    """How :func:`forest.score_with_forests` scores with the trees of ``preset``."""
+    if preset not in BOOSTED:
+        return {}
+    return {"boosted": True, "sigmoid": preset in CLASSIFIERS,
+            "trees_in_part": BOOSTED_TREES_IN_PART}
 
 
 class PresetError(ValueError):
@@ -71,7 +82,8 @@ class FittedFolds:
     def score_heldout(self, rows: DataFrame) -> DataFrame:
         """``rows`` (with kfold) plus ``score`` from the row's own fold model."""
         if self.forests is not None:
-            return forest.score_with_forests(rows, self.forests, self.features, F.array("kfold"))
+            return forest.score_with_forests(rows, self.forests, self.features, F.array("kfold"),
+                                             **tree_scoring(self.preset))
         return rows.withColumn("score", self.heldout_score())
 
     def model_rows(self, spark: SparkSession, model: str, version: str,
@@ -93,29 +105,6 @@ class FittedFolds:
                          None, None, self.extra.get("n_trees"), model, version, int(f)))
         return spark.createDataFrame(rows, MODEL_ROW_SCHEMA)
 
-    def tree_rows(self, spark: SparkSession, model: str, version: str) -> DataFrame | None:
-        """Tree nodes of tree models, in the store's node-table format."""
-        from foldcraft.sources.store import model_file_name
-        rows = []
-        for f, m in sorted(self.folds.items()):
-            for t, nodes in enumerate(m.trees):
-                for nid, n in sorted(nodes.items()):
-                    rows.append((model_file_name(model, f, version), t, int(nid), n.feature,
-                                 None if n.threshold is None else float(n.threshold),
-                                 n.left, n.right,
-                                 None if n.value is None else float(n.value),
-                                 model, version, int(f)))
-        if not rows:
-            return None
-        schema = T.StructType([
-            T.StructField("model_file", T.StringType()), T.StructField("tree", T.IntegerType()),
-            T.StructField("node", T.IntegerType()), T.StructField("feature", T.StringType()),
-            T.StructField("threshold", T.DoubleType()), T.StructField("left", T.IntegerType()),
-            T.StructField("right", T.IntegerType()), T.StructField("value", T.DoubleType()),
-            T.StructField("model", T.StringType()), T.StructField("version", T.StringType()),
-            T.StructField("fold", T.IntegerType())])
-        return spark.createDataFrame(rows, schema)
-
 
 def check_preset(name: str, task: str | None = None) -> str:
     if name not in PRESETS:
@@ -164,9 +153,12 @@ def fit_preset(preset: str, ts: TrainingSet, folds: list[int] | None = None,
         return _fit_linear(ts, "squared_hinge", folds, preset)
     if preset == "nb_clf":
         return _fit_nb(ts, folds, opts)
-    if preset in ("gradientboost_clf", "gradientboost_reg", "xgboost_clf", "xgboost_reg"):
-        from foldcraft.operators import boosting
-        return boosting.fit_preset(preset, ts, folds, opts, seed)
+    if preset in BOOSTED:
+        trees = boosting.fit_boosted(ts, folds, "xgb" if preset.startswith("xgboost") else "gbt",
+                                     **opts)
+        return FittedFolds(preset, ts.task, ts.features, forests=trees.drop("loss"),
+                           extra={"n_trees": opts["rounds"] + 1,
+                                  "loss_curve": trees.select("fold", "tree", "loss")})
     if preset in forest.PRESETS:
         return FittedFolds(preset, ts.task, ts.features,
                            forests=forest.fit_forests(preset, ts, folds, opts, seed),
@@ -178,6 +170,4 @@ def score_heldout(fitted: FittedFolds, rows: DataFrame) -> DataFrame:
     """Held-out scores: each row of ``rows`` scored by the model of its own fold."""
     if "score" in fitted.extra:
         return rows.withColumn("score", fitted.extra["score"]())
-    if "heldout" in fitted.extra:
-        return fitted.extra["heldout"]
     return fitted.score_heldout(rows)

@@ -80,9 +80,6 @@ def cross_validate(spark: SparkSession, ts: TrainingSet, preset: str, metrics: l
             store.save_table("nb_params", fitted.params
                              .withColumn("model", F.lit(preset))
                              .withColumn("version", F.lit(version)))
-        trees = fitted.tree_rows(spark, preset, version)
-        if trees is not None:
-            store.save_trees(trees)
         if fitted.forests is not None:
             store.save_table("forests", fitted.forests.withColumn("model", F.lit(preset))
                              .withColumn("version", F.lit(version)))
@@ -90,6 +87,8 @@ def cross_validate(spark: SparkSession, ts: TrainingSet, preset: str, metrics: l
     heldout = (store.heldout()
                .where((F.col("model") == preset) & (F.col("version") == version)
                       & F.col("run_id").eqNullSafe(F.lit(run_id)) & F.col("fold").isin(wanted)))
+    if "rmsle" in metrics and heldout.where("y_pred <= -1").head(1):
+        raise ValueError("rmsle needs predictions above -1")
     values = evaluate(heldout, metrics, by=["fold"], count_col="n_valid")
     n_total = ts.rows.count()
     per_fold = values.select(
@@ -216,11 +215,9 @@ def gbt_training_loss_curve(spark: SparkSession, data_dir: str, rounds: int = 20
     """Training mean squared error of the 200-round boosted regressor after each round,
     per specimen fold (round 0 is the variance of age over the training rows)."""
     ts = training_set(spark, data_dir, *SPECIMEN, K)
-    fitted = PR.fit_preset("gradientboost_reg", ts, options={"rounds": rounds,
-                                                              "track_loss": True})
-    rows = [(int(f), r, float(v)) for f, curve in sorted(fitted.extra["loss_curve"].items())
-            for r, v in enumerate(curve)]
-    return spark.createDataFrame(rows, "fold int, round int, mse double")
+    fitted = PR.fit_preset("gradientboost_reg", ts, options={"rounds": rounds})
+    return fitted.extra["loss_curve"].select("fold", F.col("tree").alias("round"),
+                                             F.col("loss").alias("mse"))
 
 
 # ---- submitted runs --------------------------------------------------------------

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from foldcraft.functions.scoring import (FoldModel, MissingFeatureError, MissingFoldError,
                                          TreeNode, check_features, check_folds,
                                          fold_score_rows, mean_of_folds, with_fold_scores)
-from foldcraft.operators import forest
+from foldcraft.operators import forest, presets
 from foldcraft.sources.csv import write_submission_csv
 from foldcraft.sources.store import scratch_dir
 from foldcraft.sources.tables import TEST_TABLE_FOR_TASK, read_table
@@ -419,8 +419,8 @@ def predict_from_store(spark: SparkSession, store_root: str, table: DataFrame, m
                        version: str, k: int = K, keep: list[str] | None = None) -> DataFrame:
     """Fold-ensemble scores of ``table`` from a model store written by cross-validation.
 
-    Fold models stored as rows (linear weights, tree nodes) compile to
-    expressions; stored forests meet blocks of the table in a shuffle.  ``target`` is the unweighted mean of the k fold scores.
+    Linear models compile to expressions; stored trees meet blocks of the table
+    in a shuffle.  ``target`` is the unweighted mean of the k fold scores.
     """
     from foldcraft.sources.store import ModelStore
 
@@ -431,9 +431,9 @@ def predict_from_store(spark: SparkSession, store_root: str, table: DataFrame, m
         raise MissingFoldError(f"no models stored under {store_root}")
     if model == "nb_clf":
         return _predict_naive_bayes(store, table, version, k, keep)
-    if model in forest.PRESETS:
+    if model in presets.TREE_PRESETS:
         return _predict_forest(store, table, model, version, k, keep)
-    folds, _ = load_fold_models(models, store.trees(), model, version)
+    folds, _ = load_fold_models(models, None, model, version)
     check_folds(folds, k)
     check_features(folds, table.columns)
     return with_fold_scores(table, folds).select(*keep, mean_of_folds(folds).alias("target"))
@@ -460,7 +460,7 @@ def _predict_naive_bayes(store, table: DataFrame, version: str, k: int,
 
 def _predict_forest(store, table: DataFrame, model: str, version: str, k: int,
                     keep: list[str]) -> DataFrame:
-    """Mean over the stored forests of all folds; null if a feature is."""
+    """Mean over the stored tree models of all folds; null if a feature is."""
     if store.stored_folds(model, version) != set(range(k)):
         raise MissingFoldError(f"fold models of 0..{k - 1} are not all stored")
     of_model = (F.col("model") == model) & (F.col("version").cast("string") == version)
@@ -469,5 +469,5 @@ def _predict_forest(store, table: DataFrame, model: str, version: str, k: int,
     check_features([FoldModel(fold=0, features=features)], table.columns)
     scored = forest.score_with_forests(
         table.select(*dict.fromkeys([*keep, *features])), store.table("forests").where(of_model),
-        features, F.array(*[F.lit(f) for f in range(k)]))
+        features, F.array(*[F.lit(f) for f in range(k)]), **presets.tree_scoring(model))
     return scored.select(*keep, F.col("score").alias("target"))

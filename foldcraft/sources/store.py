@@ -7,7 +7,6 @@ overwrite) and a restarted run can list the folds already stored.
 Layout under ``root``::
 
     fold_models/   model_file, task, features, intercept, weights, n_trees, saved_at
-    fold_trees/    model_file, tree, node, feature, threshold, left, right, value
     nb_params/     label, feature, prior, mean, variance
     manifest/      position, name
     heldout_scores/  (partitioned by model, version, run_id, fold)
@@ -117,10 +116,6 @@ class ModelStore:
         out = rows.withColumn("saved_at", F.current_timestamp())
         _overwrite_partitions(out, self.path("fold_models"), MODEL_PARTITIONS)
 
-    def save_trees(self, trees: DataFrame) -> None:
-        """Store tree nodes; ``trees`` carries model, version and fold columns."""
-        _overwrite_partitions(trees, self.path("fold_trees"), MODEL_PARTITIONS)
-
     def save_table(self, name: str, rows: DataFrame) -> None:
         """Store a per-fold parameter table (e.g. naive Bayes parameters)."""
         _overwrite_partitions(rows, self.path(name), MODEL_PARTITIONS)
@@ -149,9 +144,6 @@ class ModelStore:
     def models(self) -> DataFrame | None:
         return self._read("fold_models")
 
-    def trees(self) -> DataFrame | None:
-        return self._read("fold_trees")
-
     def manifest(self) -> DataFrame | None:
         return self._read("manifest")
 

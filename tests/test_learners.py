@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldcraft.functions.metrics import evaluate, hard_label
-from foldcraft.operators import boosting, linear, naive_bayes
+from foldcraft.operators import boosting, linear, naive_bayes, presets
+from foldcraft.operators.forest import leaf_values
 from foldcraft.operators.training_set import TrainingSet
 
 
@@ -92,26 +93,84 @@ def test_linear_reaches_the_minimum(spark, kind):
 
 def test_boosting_regression_loss_curve(spark):
     ts = planted(spark, "regression")
-    b = boosting.fit(ts, list(range(5)), "gbt", rounds=15, depth=3, rate=0.1, track_loss=True)
+    fitted = presets.fit_preset("gradientboost_reg", ts, options={"rounds": 15})
     pdf = ts.rows.toPandas()
-    for i, f in enumerate(range(5)):
-        curve = b.losses[i]
+    losses = fitted.extra["loss_curve"].orderBy("tree").toPandas()
+    for f in range(5):
+        curve = list(losses[losses.fold == f].loss)
         assert len(curve) == 16
         assert curve[0] == pytest.approx(pdf[pdf.kfold != f].y.var(ddof=0), rel=1e-9)
         assert all(a >= b_ - 1e-12 for a, b_ in zip(curve, curve[1:]))
-    held = b.heldout().toPandas()
+    held = presets.score_heldout(fitted, ts.rows).toPandas()
+    assert len(held) == len(pdf)
     assert np.sqrt(((held.y - held.score) ** 2).mean()) < held.y.std(ddof=0)
 
 
 def test_second_order_boosting_classifier(spark):
     ts = planted(spark, "binary")
-    b = boosting.fit(ts, [0, 1], "xgb", rounds=10, depth=4, rate=0.3, l2=1.0)
-    held = b.heldout().withColumnRenamed("y", "y_true").withColumnRenamed("score", "y_proba") \
-        .withColumn("y_pred", hard_label(F.col("y_proba")))
+    fitted = presets.fit_preset("xgboost_clf", ts, [0, 1], {"rounds": 10, "depth": 4})
+    rows = ts.rows.where("kfold < 2")
+    held = presets.score_heldout(fitted, rows).withColumnsRenamed(
+        {"y": "y_true", "score": "y_proba"}).withColumn("y_pred", hard_label(F.col("y_proba")))
     row = evaluate(held, ["auc", "accuracy"]).first()
     assert row.auc > 0.9 and row.accuracy > 0.8
 
 
+def test_boosted_trees_give_the_margins_they_were_grown_with():
+    rng = np.random.default_rng(1)
+    x = np.round(rng.normal(size=(400, 3)), 1)
+    y = x[:, 0] * x[:, 1] + (x[:, 2] > 0)
+    *_, (_, loss) = grown = list(boosting.boost(x, y, "gbt", False, 20, 3, 0.1, 0.0))
+    total = sum(leaf_values(x, *tree) for tree, _ in grown)
+    assert ((y - total) ** 2).mean() == pytest.approx(loss, rel=1e-9)
+
+
+def test_first_boosted_split_is_the_best_one():
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 30, (200, 2)).astype(float)
+    y = rng.normal(size=200) + (x[:, 1] > 17)
+    _, ((feature, at, _), _) = boosting.boost(x, y, "gbt", False, 1, 1, 1.0, 0.0)
+
+    def error(j, cut):
+        sides = y[x[:, j] <= cut], y[x[:, j] > cut]
+        return sum(((s - s.mean()) ** 2).sum() for s in sides)
+
+    best = min((error(j, cut), j, cut) for j in (0, 1) for cut in np.unique(x[:, j])[:-1])
+    assert (feature[0], at[0]) == best[1:]
+
+
+def test_held_out_features_do_not_shape_a_boosted_model(spark):
+    ts = planted(spark, "regression")
+    moved = TrainingSet(ts.rows.withColumn("x1", F.expr("if(kfold = 2, 50 + x1 * x1, x1)")),
+                        ts.features, ts.label, ts.k, ts.task)
+    first, second = (boosting.fit_boosted(t, [2], "gbt", 5, 3, 0.1).orderBy("tree").toPandas()
+                     for t in (ts, moved))
+    for column in ("feature", "left"):
+        assert [list(v) for v in first[column]] == [list(v) for v in second[column]]
+    for a, b in zip(first["at"], second["at"], strict=True):
+        assert a == pytest.approx(b, abs=1e-12)
+
+
+@pytest.mark.parametrize("preset,table,target", [("gradientboost_clf", "sensor_train", "failed"),
+                                                  ("xgboost_reg", "specimen_train", "age")])
+def test_stored_boosted_trees_predict(spark, sf_dir, tmp_path, preset, table, target):
+    from foldcraft.plans import cv
+    from foldcraft.plans.stored_models import predict_from_store
+    from foldcraft.sources.tables import read_table
+
+    features = cv.SENSOR[2] if target == "failed" else cv.SPECIMEN[2]
+    ts = cv.training_set(spark, sf_dir, table, target, features, 5)
+    store = cv.open_store(spark, str(tmp_path), preset)
+    cv.cross_validate(spark, ts, preset, ["auc" if target == "failed" else "rmse"], store,
+                      options={"rounds": 5})
+    rows = read_table(spark, sf_dir, table)
+    found = predict_from_store(spark, str(tmp_path), rows, preset, "v1", keep=["id", target])
+    low, high = (0, 1) if target == "failed" else rows.agg(F.min(target), F.max(target)).first()
+    assert found.count() == rows.count()
+    assert found.where(~F.col("target").between(low, high)).count() == 0
+    assert found.where("target is not null").count() > 0
+
+
 def test_train_store_predict_round_trip(spark, sf_dir, tmp_path):
     from foldcraft.plans import cv
     from foldcraft.plans.stored_models import predict_from_store
