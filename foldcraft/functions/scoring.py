@@ -1,12 +1,9 @@
 """Scoring expressions for stored fold models.
 
-A stored fold model is small next to the data it scores, so it is compiled
-into a Spark expression: a linear model becomes ``intercept + sum(w * x)`` and
-a tree becomes nested ``CASE WHEN x <= t THEN ... ELSE ... END``.  Scoring is
-then one narrow projection inside whole-stage code generation, with no shuffle
-and no Python.  Tree ensembles beyond :data:`EXPR_NODE_LIMIT` nodes are scored
-by vectorised NumPy traversal in ``mapInPandas`` with the node arrays shipped
-as a Spark broadcast variable instead (still one narrow, shuffle-free stage).
+A stored fold model is small next to the data it scores, so it becomes a column
+expression: ``intercept + sum(w * x)`` for a linear model, and for trees an
+Arrow-batched function that walks NumPy node arrays.  Scoring is then one narrow
+projection that reads only the listed features, with no shuffle.
 """
 
 from __future__ import annotations
@@ -17,12 +14,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest total node count compiled into one expression.  Code generation of
-# nested CASE expressions grows faster than the rows they save; measured at
-# 60k rows, a 5 x 41-tree boosted ensemble scored 5x faster by NumPy traversal.
-EXPR_NODE_LIMIT = 500
 
 
 class MissingFoldError(ValueError):
@@ -58,10 +49,6 @@ class FoldModel:
     def is_linear(self) -> bool:
         return self.weights is not None
 
-    @property
-    def n_nodes(self) -> int:
-        return sum(len(t) for t in self.trees)
-
 
 def sigmoid(margin: Column) -> Column:
     """1 / (1 + exp(-margin)); margins of -1000, 0 and 1000 give 0, 0.5 and 1."""
@@ -76,20 +63,6 @@ def linear_margin(features: list[str], weights: list[float], intercept: float) -
     return expr
 
 
-def tree_expr(nodes: dict[int, TreeNode], node: int = 0, depth: int = 0) -> Column:
-    """Nested CASE of one tree: left when value <= threshold, else right."""
-    if depth > 10_000:
-        raise ValueError("tree is deeper than 10000 levels or has a cycle")
-    n = nodes.get(node)
-    if n is None:
-        raise ValueError(f"tree has no node {node}")
-    if n.feature is None or n.left is None or n.right is None:
-        return F.lit(float(n.value) if n.value is not None else None).cast("double")
-    return F.when(F.col(n.feature).cast("double") <= F.lit(float(n.threshold)),
-                  tree_expr(nodes, n.left, depth + 1)) \
-        .otherwise(tree_expr(nodes, n.right, depth + 1))
-
-
 def any_null(features: list[str]) -> Column:
     cond = F.lit(False)
     for name in features:
@@ -102,11 +75,7 @@ def fold_score_expr(model: FoldModel) -> Column:
     if model.is_linear:
         raw = linear_margin(model.features, model.weights, model.intercept)
     else:
-        parts = [tree_expr(t) for t in model.trees]
-        total = parts[0]
-        for p in parts[1:]:
-            total = total + p
-        raw = total / F.lit(float(len(parts))) if model.combine == "mean" else total
+        raw = _tree_output(model)
     score = sigmoid(raw) if model.link == "sigmoid" else raw
     return F.when(any_null(model.features), F.lit(None).cast("double")).otherwise(score)
 
@@ -131,9 +100,7 @@ def check_folds(models: list[FoldModel], k: int) -> None:
 def with_fold_scores(df: DataFrame, models: list[FoldModel], prefix: str = "_s") -> DataFrame:
     """Add one score column per fold model (``{prefix}{fold}``)."""
     check_features(models, df.columns)
-    if sum(m.n_nodes for m in models) <= EXPR_NODE_LIMIT:
-        return df.select("*", *[fold_score_expr(m).alias(f"{prefix}{m.fold}") for m in models])
-    return _score_in_pandas(df, models, prefix)
+    return df.select("*", *[fold_score_expr(m).alias(f"{prefix}{m.fold}") for m in models])
 
 
 def mean_of_folds(models: list[FoldModel], prefix: str = "_s") -> Column:
@@ -155,8 +122,6 @@ def fold_score_rows(df: DataFrame, models: list[FoldModel], keep: list[str],
         .select(*keep, "_p.fold", f"_p.{score_name}")
 
 
-# ---- large forests: NumPy traversal with broadcast node arrays ----------------------
-
 def _pack_trees(model: FoldModel) -> list[tuple]:
     packed = []
     index = {name: i for i, name in enumerate(model.features)}
@@ -192,25 +157,16 @@ def _traverse(x: np.ndarray, tree: tuple) -> np.ndarray:
     return val[node]
 
 
-def _score_in_pandas(df: DataFrame, models: list[FoldModel], prefix: str) -> DataFrame:
-    spark = df.sparkSession
-    payload = [(m.fold, m.features, _pack_trees(m), m.combine, m.link) for m in models]
-    shared = spark.sparkContext.broadcast(payload)
-    out_schema = T.StructType(df.schema.fields + [
-        T.StructField(f"{prefix}{m.fold}", T.DoubleType()) for m in models])
-
-    def score(batches):
-        for pdf in batches:
-            out = pdf.copy()
-            for fold, feats, trees, combine, link in shared.value:
-                x = pdf[feats].astype("float64").to_numpy()
-                outs = np.vstack([_traverse(np.nan_to_num(x), t) for t in trees])
-                s = outs.mean(axis=0) if combine == "mean" else outs.sum(axis=0)
-                if link == "sigmoid":
-                    s = 1.0 / (1.0 + np.exp(-s))
-                s[np.isnan(x).any(axis=1)] = np.nan
-                out[f"{prefix}{fold}"] = pd.Series(s, index=pdf.index).where(
-                    ~np.isnan(s), None)
-            yield out
-
-    return df.mapInPandas(score, out_schema)
+def _tree_output(model: FoldModel) -> Column:
+    """Mean or sum of the trees' leaf values.  As in Spark, NaN is above every threshold."""
+    trees, mean = _pack_trees(model), model.combine == "mean"
+
+    @F.pandas_udf("double")
+    def output(*features: pd.Series) -> pd.Series:
+        x = np.column_stack([f.to_numpy(dtype=float, na_value=np.nan) for f in features])
+        total = np.zeros(len(x))
+        for tree in trees:
+            total += _traverse(x, tree)
+        return pd.Series(total / len(trees) if mean else total)
+
+    return output(*[F.col(c).cast("double") for c in model.features])

@@ -42,9 +42,3 @@ def latest_by_key(df: DataFrame, keys: list[str], version_col: str) -> DataFrame
 def latest_scores(heldout: DataFrame) -> DataFrame:
     """Held-out scores with one row per (run_id, fold, row_id), the latest written."""
     return latest_by_key(heldout, ["run_id", "fold", "row_id"], "written_at")
-
-
-def merge_latest(current: DataFrame, incoming: DataFrame, keys: list[str],
-                 version_col: str) -> DataFrame:
-    """Upsert ``incoming`` into ``current``: the later version of each key wins."""
-    return latest_by_key(current.unionByName(incoming), keys, version_col)

@@ -159,16 +159,6 @@ def fold_membership(df: DataFrame, k: int, fold_col: str = "kfold",
     return df.where(in_range).withColumn(out_col, F.explode(others))
 
 
-def training_rows(df: DataFrame, fold: int, k: int, fold_col: str = "kfold") -> DataFrame:
-    """Rows that train fold ``fold``'s model: kfold is another fold of 0..k-1."""
-    return df.where(F.col(fold_col).isin([g for g in range(k) if g != fold]))
-
-
-def validation_rows(df: DataFrame, fold: int, fold_col: str = "kfold") -> DataFrame:
-    """Held-out rows of fold ``fold``."""
-    return df.where(F.col(fold_col) == F.lit(fold))
-
-
 def split_roles(df: DataFrame, fold: int, k: int, fold_col: str = "kfold",
                 role_col: str = "role") -> DataFrame:
     """Tag rows 'valid' (held out) or 'train' for ``fold``; other rows are left out."""

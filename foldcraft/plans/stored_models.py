@@ -15,7 +15,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from foldcraft.functions.scoring import (FoldModel, MissingFeatureError, MissingFoldError,
                                          TreeNode, check_features, check_folds,

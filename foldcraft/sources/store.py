@@ -80,13 +80,6 @@ def write_snapshot(spark: SparkSession, df: DataFrame, name: str, out_dir: str |
     return spark.read.parquet(target)
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    snaps = sorted(d for d in _list_dirs(spark, root) if re.fullmatch(r"snapshot=\d+", d))
-    if not snaps:
-        return None
-    return spark.read.parquet(os.path.join(root, snaps[-1]))
-
-
 MODEL_ROW_SCHEMA = T.StructType([
     T.StructField("model_file", T.StringType()),
     T.StructField("task", T.StringType()),

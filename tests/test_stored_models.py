@@ -50,18 +50,23 @@ def test_missing_feature_and_fold(spark, sf_dir):
         P.fold_ensemble(spark, sf_dir, "logistic_clf", "v3")
 
 
-def test_large_forest_path_agrees(spark, sf_dir, monkeypatch):
+def test_tree_scores_agree_with_a_plain_walk(spark, sf_dir):
     folds, test = P.stored_models(spark, sf_dir, "randomforest_reg", "v1")
-    monkeypatch.setattr(S, "EXPR_NODE_LIMIT", 10**9)
-    small = S.with_fold_scores(test, folds).select("id", "_s0", "_s3").collect()
-    monkeypatch.setattr(S, "EXPR_NODE_LIMIT", 0)
-    assert small is not None
-    big = S.with_fold_scores(test, folds).select("id", "_s0", "_s3").collect()
-    key = lambda r: (r.id, r._s0 is None, r._s0 or 0.0)
-    for a, b in zip(sorted(small, key=key), sorted(big, key=key)):
-        assert a.id == b.id
-        for x, y in ((a._s0, b._s0), (a._s3, b._s3)):
-            assert (x is None and y is None) or abs(x - y) < 1e-9
+
+    def walk(nodes, row):
+        node = nodes[0]
+        while node.feature is not None:
+            node = nodes[node.left if row[node.feature] <= node.threshold else node.right]
+        return node.value
+
+    scored = S.with_fold_scores(test, folds).limit(300).collect()
+    for row in scored:
+        for m in folds:
+            found = row[f"_s{m.fold}"]
+            if any(row[f] is None for f in m.features):
+                assert found is None
+            else:
+                assert found == pytest.approx(sum(walk(t, row) for t in m.trees) / len(m.trees))
 
 
 def test_score_all_stored_versions(spark, sf_dir):
@@ -72,3 +77,14 @@ def test_score_all_stored_versions(spark, sf_dir):
     ok = out[("logistic_clf", "v1")]
     assert ok.status == "ok" and ok.n_rows > 0 and 0 <= ok.mean_target <= 1
     assert out[("svm", "v2")].n_rows is None
+
+
+def test_null_and_nan_features_in_trees(spark):
+    from foldcraft.functions.scoring import FoldModel, TreeNode, with_fold_scores
+
+    tree = {0: TreeNode("x", 1.0, 1, 2, None), 1: TreeNode(None, None, None, None, 3.0),
+            2: TreeNode(None, None, None, None, 7.0)}
+    rows = spark.createDataFrame([(0.5,), (1.0,), (2.0,), (float("nan"),), (None,)], "x double")
+    for n_trees in (1, 400):
+        model = FoldModel(fold=0, features=["x"], trees=[tree] * n_trees)
+        assert [r._s0 for r in with_fold_scores(rows, [model]).collect()] == [3, 3, 7, 7, None]
