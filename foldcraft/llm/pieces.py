@@ -2,26 +2,33 @@
 
 A merge-type (BPE) model joins neighbouring pieces in order of their scores.
 Here each candidate that comes up on the agenda is skipped with a given
-probability, decided by a keyed hash, so that a text can be cut in several
-valid ways that all decode to it.  The same seed always gives the same pieces.
+probability, decided by a keyed hash of the place in the text, so that a word is
+cut in many valid ways that all decode to it.  The same seed always gives the
+same pieces.  A word's pieces follow from the skips made in it, so words that
+meet the same skips again need no new agenda.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from math import log, log1p
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from foldcraft.llm.text import mix
+
 DROPOUT = 0.1
-#: A word is cut in at most so many ways for one seed; its document decides which.
-VARIANTS = 2
-CACHED_WORDS = 120_000
+CACHED_WORDS = 200_000
+#: Longer words rarely come again, so their pieces are not kept.
+LONG_WORD = 40
+#: Rank of a pair that cannot merge, and number of a skip that never comes.
+_NEVER = 1 << 62
 _LETTER = "[a-zA-ZÀ-ÖØ-öø-ɏ]"
 _MARKS = ".,;:!?|*$%&#()\"'-"
 _MASK = (1 << 64) - 1
@@ -53,18 +60,22 @@ class PieceModel:
         self.words = re.compile(bare + " *[^ \n]+| +|\n")
         order = sorted(plain, key=lambda i: (-model.get_score(i), i))
         self.ranks = {names[i].replace("▁", " "): n for n, i in enumerate(order)}
+        self.codes = {text: pack("i", i) for text, i in self.ids.items()}
+        self.byte_codes = {value: pack("i", i) for value, i in self.bytes.items()}
         self.contents = [b""] * len(names)
         for text, i in self.ids.items():
             self.contents[i] = text.encode()
         for value, i in self.bytes.items():
             self.contents[i] = bytes([value])
 
-    def encode_word(self, word: str, skip_below: int, key: int) -> bytes:
-        """Piece ids of one word as 32-bit integers.
+    def encode_word(self, word: str, skips: Iterable[int] = ()) -> tuple[bytes, int]:
+        """Piece ids of one word as 32-bit integers, and how many candidate merges came up.
 
-        A candidate merge is skipped if the 32-bit hash of its place, its piece
-        and ``key`` is under ``skip_below``.
+        Candidates are numbered as they come up.  Those whose numbers ``skips``
+        gives, in rising order, are passed over.
         """
+        if len(word) <= LONG_WORD:
+            return self._encode_short(word, skips)
         parts: list[str | None] = list(word)
         n, ranks = len(parts), self.ranks
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -74,13 +85,16 @@ class PieceModel:
             if rank is not None:
                 agenda.append((rank, i, 2))
         heapify(agenda)
+        skips, came = iter(skips), 0
+        skip = next(skips, -1)
         while agenda:
             rank, i, size = heappop(agenda)
             left, j = parts[i], after[i]
             if left is None or j >= n or len(left) + len(parts[j]) != size:
                 continue
-            if skip_below and ((key ^ (i * 0x9E3779B97F4A7C15 + rank * 0xC2B2AE3D27D4EB4F))
-                               * 0xD6E8FEB86659FD93 & _MASK) >> 32 < skip_below:
+            came += 1
+            if came - 1 == skip:
+                skip = next(skips, -1)
                 continue
             parts[i], parts[j] = left + parts[j], None
             after[i] = k = after[j]
@@ -94,72 +108,111 @@ class PieceModel:
                 rank = ranks.get(parts[h] + parts[i])
                 if rank is not None:
                     heappush(agenda, (rank, h, size + len(parts[h])))
-        found: list[int] = []
-        for part in parts:
-            if part is not None:
-                i = self.ids.get(part)
-                found += [i] if i is not None else [self.bytes[b] for b in part.encode()]
-        return array("i", found).tobytes()
+        return self._ids(p for p in parts if p is not None), came
+
+    def _encode_short(self, word: str, skips: Iterable[int]) -> tuple[bytes, int]:
+        """As :meth:`encode_word`; a plain list is the faster agenda while it is short."""
+        parts, rank_of = list(word), self.ranks.get
+        agenda = [rank_of(word[i:i + 2], _NEVER) for i in range(len(word) - 1)]
+        came, skips = 0, iter(skips)
+        skip = next(skips, -1)
+        while agenda:
+            rank = min(agenda)
+            if rank == _NEVER:
+                break
+            i = agenda.index(rank)
+            came += 1
+            if came - 1 == skip:
+                skip = next(skips, -1)
+                agenda[i] = _NEVER
+                continue
+            part = parts[i] = parts[i] + parts.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank_of(part + parts[i + 1], _NEVER)
+            if i:
+                agenda[i - 1] = rank_of(parts[i - 1] + part, _NEVER)
+        return self._ids(parts), came
+
+    def _ids(self, parts: Iterable[str]) -> bytes:
+        """Piece ids of text parts; those without a piece become byte pieces."""
+        codes = self.codes
+        return b"".join([codes[p] if p in codes else
+                         b"".join([self.byte_codes[b] for b in p.encode()]) for p in parts])
 
     def decode(self, ids: list[int]) -> str:
         """The text that a list of piece ids stands for."""
         return b"".join(map(self.contents.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+def _later_skips(skip: int, key: int, scale: float) -> Iterator[int]:
+    """``skip`` and the numbers of the skips after it, drawn from ``key``."""
+    while True:
+        yield skip
+        key = (key ^ key >> 32) * 0xD6E8FEB86659FD93 + 0x9E3779B97F4A7C15 & _MASK
+        mixed = (key ^ key >> 32) * 0xD6E8FEB86659FD93 & _MASK
+        skip += 1 + int(log(((mixed >> 12) + 0.5) / (1 << 52)) * scale)
+
+
 def encode_pieces(text: Column, key: Column, model: PieceModel, dropout: float = DROPOUT,
-                  seed: int = 0, variants: int = VARIANTS) -> Column:
+                  seed: int = 0) -> Column:
     """Piece ids of each text, as ``array<int>``.
 
-    ``key`` (such as the document's id) picks one of ``variants`` ways to cut
-    each word under this ``seed``; with ``dropout`` 0 the result is the model's
-    own encoding.  A null text gives null and an empty one no pieces.  Texts
-    are not normalised, so :func:`decode_pieces` returns them unchanged.
+    Every candidate merge is skipped with probability ``dropout``, drawn anew for
+    each place in each text from ``seed``, ``key`` (such as the document's id) and
+    the word's position.  With ``dropout`` 0 the result is the model's own
+    encoding.  A null text gives null and an empty one no pieces.  Texts are not
+    normalised, so :func:`decode_pieces` returns them unchanged.
     """
     if not 0 <= dropout < 1:
         raise ValueError("dropout must be at least 0 and below 1")
-    skip_below = int(dropout * 2 ** 32)
-    # A worker keeps a broadcast value from task to task, so words that it has cut
-    # once are there for later tasks.
-    recent = SparkSession.active().sparkContext.broadcast(
-        [({}, {}, {}, {}) for _ in range(variants)])
+    # Candidates between two skips: the logarithm of a uniform number times this.
+    scale = 1 / log1p(-dropout) if dropout else 0.0
+    # Words with the skips made in them, and their pieces.  A worker keeps a broadcast
+    # value from task to task, so what it has cut once is there for later tasks.
+    recent = SparkSession.active().sparkContext.broadcast([{}, {}])
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array, variant: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         found, sizes, missing = [], [], []
-        for value, v in zip(texts, variant.to_pylist(), strict=True):
+        known, old = recent.value
+
+        def cut(case: str | tuple) -> tuple[bytes, int]:
+            """Pieces of a word, or of a word with the skips that follow it."""
+            word, *skips = (case,) if isinstance(case, str) else case
+            known[case] = out = old.get(case) or model.encode_word(word, skips)
+            return out
+
+        for value, text_key in zip(texts, keys.to_numpy().view(np.uint64), strict=True):
             value = value.as_py()
-            # Between single spaces, and the words in them; each recent or used before.
-            tokens, old_tokens, words, old_words = recent.value[v]
-            if len(tokens) > CACHED_WORDS:
-                tokens, old_tokens = {}, tokens
-            if len(words) > CACHED_WORDS:
-                words, old_words = {}, words
-            recent.value[v] = tokens, old_tokens, words, old_words
-
-            def cut(text: str) -> bytes:
-                coded = []
-                for word in model.words.findall(text):
-                    ids = words.get(word) or old_words.get(word)
-                    if ids is None:
-                        key = (xxhash.xxh64_intdigest(word.encode(), seed)
-                               + v * 0xA0761D6478BD642F)
-                        ids = model.encode_word(word, skip_below, key & _MASK)
-                    words[word] = ids
-                    coded.append(ids)
-                return b"".join(coded)
-
-            parts = value.split(" ") if value else []
-            if "" in parts:  # neighbouring spaces may share a piece
-                found.append(cut(" " + value))
+            if len(known) > CACHED_WORDS:
+                known, old = {}, known
+                recent.value[:] = known, old
+            words = model.words.findall(" " + value) if value else []
+            places = mix(np.full(len(words), text_key), np.arange(len(words), dtype=np.uint64))
+            if dropout:
+                uniform = ((places >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
+                firsts = (np.log(uniform) * scale).astype(np.int64).tolist()
             else:
-                coded = list(map(tokens.get, parts))
-                if None in coded:
-                    for i, ids in enumerate(coded):
-                        if ids is None:
-                            part = parts[i]
-                            coded[i] = tokens[part] = (tokens.get(part) or old_tokens.get(part)
-                                                       or cut(" " + part))
-                found.append(b"".join(coded))
+                firsts = [_NEVER] * len(words)
+            coded = []
+            for i, (word, skip) in enumerate(zip(words, firsts, strict=True)):
+                if len(word) > LONG_WORD:
+                    skips = _later_skips(skip, int(places[i]), scale) if dropout else ()
+                    coded.append(model.encode_word(word, skips)[0])
+                    continue
+                ids, came = known.get(word) or cut(word)
+                if skip < came:
+                    case = word, skip
+                    ids, came = known.get(case) or cut(case)
+                    if skip + 1 < came:
+                        skips = _later_skips(skip, int(places[i]), scale)
+                        next(skips)
+                        while (skip := next(skips)) < came:
+                            case += (skip,)
+                            ids, came = known.get(case) or cut(case)
+                coded.append(ids)
+            found.append(b"".join(coded))
             sizes.append(len(found[-1]) // 4)
             missing.append(value is None)
         offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
@@ -167,9 +220,8 @@ def encode_pieces(text: Column, key: Column, model: PieceModel, dropout: float =
             pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)),
             mask=pa.array(missing, pa.bool_()))
 
-    variant = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(variants)).cast("int")
     # Else Spark would encode a text again for each expression on its pieces.
-    return encode.asNondeterministic()(text.cast("string"), variant)
+    return encode.asNondeterministic()(text.cast("string"), F.xxhash64(key, F.lit(seed)))
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:

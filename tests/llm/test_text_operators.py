@@ -151,6 +151,27 @@ def test_pieces_round_trip(spark, docs):
     assert seen[1] == seen[2] and seen[1] != seen[3] and seen[1] != seen[0]
 
 
+def test_dropout_is_drawn_for_every_place(spark):
+    """One word, many times in a text, is cut in many ways, and otherwise in the next text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = pieces.PieceModel(path)
+    table = spark.createDataFrame(rows_of([" ".join(["internationally"] * 400)] * 2), SCHEMA)
+    ids = pieces.encode_pieces(F.col("text"), F.col("doc_id"), model, 0.1)
+    found = []
+    for (coded,) in table.select(ids).collect():
+        starts = [i for i, x in enumerate(coded) if model.contents[x].startswith(b" ")]
+        found.append([tuple(coded[a:b]) for a, b in zip(starts, [*starts[1:], len(coded)])])
+    assert found[0] != found[1]
+    assert all(len(set(cuts)) > 10 for cuts in found)
+    # Words that meet no skip keep the model's own cut.
+    own, candidates = model.encode_word(" internationally")
+    share = sum(cuts.count(tuple(memoryview(own).cast("i"))) for cuts in found) / 800
+    assert share > 0.9 ** candidates - 0.08
+    # Short and long words follow the same agenda.
+    text = " internationally" * 4
+    assert model.encode_word(text)[0] == own * 4
+
+
 def test_languages(spark):
     """Made-up languages of different syllables; held-out texts must be told apart."""
     rnd = random.Random(1)
