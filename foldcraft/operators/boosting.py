@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from foldcraft.operators.forest import MAX_FIT_ROWS, TREE_SCHEMA, training_block
+from foldcraft.operators.forest import TREE_SCHEMA, training_block
 from foldcraft.operators.training_set import TrainingSet
 from foldcraft.session import ensure_checkpoint_dir
 
@@ -113,11 +113,11 @@ def boost(x: np.ndarray, y: np.ndarray, style: str, logistic: bool, rounds: int,
 
 
 def fit_boosted(ts: TrainingSet, folds: list[int], style: str, rounds: int, depth: int,
-                rate: float, l2: float = 0.0, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+                rate: float, l2: float = 0.0, max_fit_rows: int | None = None) -> DataFrame:
     """Boosted trees of each fold, fitted on the rows of the other folds.
 
     Returns the columns of TREE_SCHEMA and ``loss``, the mean training loss after
-    that tree.  Training sets of over ``max_fit_rows`` rows are sampled by hash.
+    that tree.  ``max_fit_rows`` is that of :func:`foldcraft.operators.forest.training_block`.
     """
     spark = ts.rows.sparkSession
     ensure_checkpoint_dir(spark)

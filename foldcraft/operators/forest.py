@@ -1,7 +1,8 @@
 """Random forests and extra trees: many full-grown trees for every fold at once.
 
 Trees are independent, so each task grows some of them.  All tasks share one
-block of training rows, at most MAX_FIT_ROWS of them, as a broadcast variable.
+block of training rows as a broadcast variable: all rows of a regression, at most
+MAX_FIT_ROWS for classes.
 A tree grows level by level with NumPy over all open nodes at once, until
 leaves are pure or hold equal features.  Its random draws depend on seed, fold
 and tree number alone, so a task that runs again grows the same trees.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from foldcraft.operators.training_set import TrainingSet
 from foldcraft.session import ensure_checkpoint_dir
 
-#: Forests of larger training sets are fitted on a hashed sample of about this size.
+#: Classifiers of larger training sets are fitted on a hashed sample of about this size.
 MAX_FIT_ROWS = 1_000_000
 ROWS_IN_BLOCK = 500_000
 TREES_IN_PART = 25
@@ -125,11 +126,17 @@ def leaf_values(x: np.ndarray, feature: np.ndarray, at: np.ndarray, left: np.nda
     return at[node]
 
 
-def training_block(ts: TrainingSet, max_rows: int):
-    """Features, target and fold of the training rows, in an order that reruns repeat."""
+def training_block(ts: TrainingSet, max_rows: int | None = None):
+    """Features, target and fold of the training rows, in an order that reruns repeat.
+
+    Over ``max_rows`` rows are sampled by hash.  By default that is MAX_FIT_ROWS
+    for classes, while a regression takes every row.
+    """
+    if max_rows is None and ts.task == "binary":
+        max_rows = MAX_FIT_ROWS
     columns = [*ts.features, ts.label, "kfold"]
     rows = ts.rows.select(F.xxhash64(*ts.rows.columns).alias("hash"), *columns).dropna()
-    share = max_rows / max(1, rows.count())
+    share = 1 if max_rows is None else max_rows / max(1, rows.count())
     if share < 1:
         rows = rows.where(F.pmod("hash", F.lit(1 << 30)) < int(share * (1 << 30)))
     block = rows.toArrow()
@@ -143,8 +150,7 @@ def fit_forests(preset: str, ts: TrainingSet, folds: list[int], opts: dict,
     """Trees of one forest for each fold, grown on the rows of the other folds."""
     spark = ts.rows.sparkSession
     ensure_checkpoint_dir(spark)
-    shared = spark.sparkContext.broadcast(
-        training_block(ts, int(opts.get("max_fit_rows", MAX_FIT_ROWS))))
+    shared = spark.sparkContext.broadcast(training_block(ts, opts.get("max_fit_rows")))
     n_trees, bootstrap = int(opts["n_trees"]), bool(opts.get("bootstrap", False))
     n_candidates = (len(ts.features) if opts["max_features"] == "all"
                     else max(1, int(len(ts.features) ** 0.5)))

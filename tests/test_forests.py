@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldcraft.operators import forest
+from foldcraft.operators import boosting, forest
+from foldcraft.operators.training_set import prepare
 from foldcraft.plans import cv, stored_models
 
 
@@ -74,3 +75,18 @@ def test_stored_forests_score_like_their_trees(spark, sf_dir, tmp_path, preset):
             each = [forest.leaf_values(x, *(np.array(t[c]) for c in ("feature", "at", "left")))[0]
                     for t in grown]
             assert row["target"] == pytest.approx(np.mean(each))
+
+
+def test_regressions_train_on_every_row(spark, monkeypatch):
+    """The cap on training rows holds for classifiers only."""
+    monkeypatch.setattr(forest, "MAX_FIT_ROWS", 50)
+    rows = 400
+    table = spark.range(rows).select("id", F.col("id").cast("double").alias("x"),
+                                     (F.col("id") * 2.0).alias("y"))
+    ts = prepare(table, ["x"], "y", 4)
+    opts = {"n_trees": 1, "max_features": "all"}
+    tree = forest.fit_forests("extratrees_reg", ts, [0], opts, 7).first()
+    leaves = [a for f, a in zip(tree["feature"], tree["at"], strict=True) if f < 0]
+    assert sorted(leaves) == [2.0 * i for i in range(rows // 4, rows)]
+    start = boosting.fit_boosted(ts, [0], "gbt", 1, 1, 0.1).where("tree = 0").first()
+    assert start["loss"] == pytest.approx(np.var(leaves))
