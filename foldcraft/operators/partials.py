@@ -1,11 +1,10 @@
-"""Distributed partial sums for iterative learners.
-
-Iterative fits, such as Newton steps, need many small
-aggregations with new parameters each time.  Compiling a fresh wide Spark
-expression per iteration costs more than the pass itself, so each task instead
-reduces its partition with vectorised NumPy into a sparse vector of partial
-sums ``(key, value)``; Spark shuffles only those partials and sums them by key.
-Only the reduced vector - whose size depends on the model, not on the data -
+"""Distributed sums of vectors for iterative learners.
+
+Iterative fits, such as Newton steps, need many small aggregations with new
+parameters each time.  Compiling a fresh wide Spark expression per iteration
+costs more than the pass itself, so each task instead reduces its partition with
+vectorised NumPy to one vector of partial sums, and Spark adds these up in a
+tree.  Only the total - whose size depends on the model, not on the data -
 reaches the driver.
 """
 
@@ -16,41 +15,22 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Up to this many partitions the partial vectors are summed on the driver.
-DIRECT_PARTITIONS = 4
-
-_PARTIAL_SCHEMA = T.StructType([T.StructField("k", T.LongType()),
-                                T.StructField("v", T.DoubleType())])
 
 
 def sum_partials(df: DataFrame, columns: list[str],
                  partial: Callable[[pd.DataFrame], np.ndarray], size: int) -> np.ndarray:
     """Sum ``partial(batch)`` (a length-``size`` vector) over all rows of ``df``.
 
-    ``partial`` must be additive over row subsets.  Zero entries are not
-    shipped, so sparse results (histograms) stay small.
+    ``partial`` must be additive over row subsets.
     """
 
     def reduce_partition(batches):
-        acc = np.zeros(size)
+        total = np.zeros(size)
         for pdf in batches:
             if len(pdf):
-                acc += partial(pdf)
-        nz = np.flatnonzero(acc)
-        yield pd.DataFrame({"k": nz.astype("int64"), "v": acc[nz]})
-
-    parts = df.select(*columns).mapInPandas(reduce_partition, _PARTIAL_SCHEMA)
-    out = np.zeros(size)
-    if df.rdd.getNumPartitions() <= DIRECT_PARTITIONS:
-        # Few partitions: their partials are few; sum them on the driver and
-        # skip a shuffle stage.
-        pdf = parts.toPandas()
-        np.add.at(out, pdf["k"].to_numpy(), pdf["v"].to_numpy())
-        return out
-    rows = parts.groupBy("k").agg(F.sum("v").alias("v")).collect()
-    for r in rows:
-        out[r["k"]] = r["v"]
-    return out
+                total += partial(pdf)
+        yield pd.DataFrame({"sums": [total.tobytes()]})
+
+    parts = df.select(*columns).mapInPandas(reduce_partition, "sums binary")
+    return parts.rdd.map(lambda row: np.frombuffer(row[0])).treeAggregate(
+        np.zeros(size), np.add, np.add)
