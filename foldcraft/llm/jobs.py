@@ -11,12 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcraft.llm import (chat, context_tree, language, lines, mixing, passages, pieces, quality,
-                           simhash, vectors)
+from foldcraft.llm import (chat, context_tree, language, lines, mixing, negatives, packing, passages,
+                           pieces, quality, simhash, vectors, whitening)
 from foldcraft.llm.text import WORD, crc_remainder, read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def count_words(text: Column) -> Column:
@@ -127,3 +128,59 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     cut = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed",
                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every document's pieces with their places in sequences of 2048 tokens.
+
+    The vocabulary lies in ``folder``, which defaults to the setting TOKENIZER_DIR.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    encoding = packing.byte_encoding(os.path.join(folder or os.environ["TOKENIZER_DIR"],
+                                                  BYTE_RANKS))
+    pieces_cut = packing.cut_documents(docs, encoding).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces_cut.drop("ids"))
+
+
+def whole_steps(vector: Column, steps: int, start: int = 0) -> Column:
+    """Entries as whole numbers of 1/``steps``, from ``start``; null unless all are finite."""
+    finite = F.forall(vector, lambda x: F.coalesce(
+        ~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * steps) + start))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened components of every embedding, one row for each.
+
+    Entries are first turned into whole numbers, in steps of 1/64 from 1,000,000.
+    Vectors of different lengths are whitened apart.
+    """
+    table = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", whole_steps(F.col("embedding"), 64, 1_000_000).alias("x")).where("x is not null")
+    found = spark.createDataFrame([], "vec_id long, component int, n long, deviation long, "
+                                      "whitened double, explained double, identity_error double")
+    for width in sorted(r[0] for r in table.select(F.size("x")).distinct().collect() if r[0]):
+        rows = table.where(F.size("x") == width)
+        model = whitening.fit_whitening(rows, "x")
+        sums = F.lit([int(s) for s in model.sums]).cast("array<long>")
+        explained = F.lit([float(v / model.total_variance) for v in model.variances])
+        away = F.zip_with("x", sums, lambda x, s: (x * model.n - s) * (x * model.n - s))
+        found = found.union(rows.select(
+            "vec_id", F.aggregate(away, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"),
+            F.posexplode(model.apply(F.col("x"))).alias("at", "whitened")).select(
+            "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long"),
+            "deviation", "whitened", F.get(explained.cast("array<double>"), F.col("at")),
+            F.lit(model.identity_error)))
+    return found
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, in whole steps of 1/256.
+
+    Every seventh row first takes the next label, so that some labels are wrong, as in
+    labels made by hand.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", moved.alias("label"), whole_steps(F.col("embedding"), 256).alias("vector"))
+    return negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
