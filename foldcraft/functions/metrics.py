@@ -89,8 +89,7 @@ def invalid_log_count(y: str = "y_true", pred: str = "y_pred") -> Column:
 
 
 def auc_by_group(df: DataFrame, by: list[str], y: str = "y_true",
-                 score: str = "y_proba", out: str = "auc",
-                 rows_per_bucket: int | None = None) -> DataFrame:
+                 score: str = "y_proba", out: str = "auc") -> DataFrame:
     """Exact ROC AUC per group; ties count half; null with only one class.
 
     1. Count positives and negatives per (group, score): partial aggregation
@@ -102,8 +101,7 @@ def auc_by_group(df: DataFrame, by: list[str], y: str = "y_true",
                .groupBy(*by, score)
                .agg(_count_if(F.col(y) == 1).alias("_pos"),
                     _count_if(F.col(y) != 1).alias("_neg")))
-    ranked = prefix_sum_within(counted, score, ["_neg"], within=by,
-                               rows_per_bucket=rows_per_bucket)
+    ranked = prefix_sum_within(counted, score, ["_neg"], within=by)
     pairs = F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg") / 2.0)
     agg = ranked.groupBy(*by).agg(F.sum(pairs).alias("_num"),
                                   F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))

@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldcraft.session import ensure_checkpoint_dir
+
 # Rows one bucket should hold at most; a bucket is sorted inside one task.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Largest small table (rows) the library broadcasts without further thought.
@@ -65,13 +67,24 @@ def broadcast_if_small(small: DataFrame, n_rows: int | None = None,
     return F.broadcast(small) if n_rows <= limit else small
 
 
-def _with_offsets(bucketed: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
-    """Join each bucket's offsets; null groups match like any other."""
-    offsets = offsets.withColumnsRenamed({c: f"_k{i}" for i, c in enumerate(keys)})
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where null groups match like any other."""
+    right = right.withColumnsRenamed({c: f"_k{i}" for i, c in enumerate(keys)})
     same = F.lit(True)
     for i, c in enumerate(keys):
         same = same & F.col(c).eqNullSafe(F.col(f"_k{i}"))
-    return bucketed.join(offsets, same).drop(*[f"_k{i}" for i in range(len(keys))])
+    return left.join(right, same, how).drop(*[f"_k{i}" for i in range(len(keys))])
+
+
+def in_range_parts(df: DataFrame, order_cols: list[str], part_col: str = "_part") -> DataFrame:
+    """``df`` dealt out by ranges of ``order_cols``, written once, plus each row's part.
+
+    Parts are numbered in order.  A written table keeps its partitions, so the numbers
+    stay the same however often the result is read.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = df.repartitionByRange(*order_cols).checkpoint()
+    return parts.withColumn(part_col, F.shiftright(F.monotonically_increasing_id(), 33))
 
 
 def rank_within(df: DataFrame, order_cols: list[str], within: list[str] | None = None,
@@ -100,7 +113,7 @@ def rank_within(df: DataFrame, order_cols: list[str], within: list[str] | None =
     offsets = broadcast_if_small(offsets, None if within else len(cuts) + 1)
 
     w_in = Window.partitionBy(*within, "_bucket").orderBy(*order_cols)
-    ranked = (_with_offsets(bucketed, offsets, [*within, "_bucket"])
+    ranked = (join_on(bucketed, offsets, [*within, "_bucket"])
               .withColumn(rank_col, (F.col("_offset") + F.row_number().over(w_in) - 1)
                           .cast("long")))
     return ranked.drop("_bucket", "_offset")
@@ -120,36 +133,25 @@ def contiguous_fold_expr(rank: Column, n: int, k: int) -> Column:
 
 
 def prefix_sum_within(df: DataFrame, order_col: str, value_cols: list[str],
-                      within: list[str] | None = None, suffix: str = "_before",
-                      rows_per_bucket: int | None = None) -> DataFrame:
+                      within: list[str] | None = None, suffix: str = "_before") -> DataFrame:
     """Add, per row, the sums of ``value_cols`` over rows strictly before it.
 
     Rows are ordered by ``order_col`` inside ``within`` groups; ``order_col``
-    should be unique inside a group (aggregate ties first).  Like
-    :func:`rank_within`, the running totals of whole buckets come from a small
-    table and only the tail inside a bucket uses a (bucket-partitioned) window.
+    should be unique inside a group (aggregate ties first).  Rows are computed and
+    sorted into ranges once; running sums inside a range start from the totals of the
+    ranges before it, which come from a small table.
     """
     within = list(within or [])
-    spark = df.sparkSession
-    n_rows = df.count()
-    n_buckets = choose_bucket_count(spark, n_rows, rows_per_bucket)
-    cuts = range_boundaries(df, order_col, n_buckets)
-    bucketed = add_range_bucket(df, order_col, cuts)
-
-    totals = bucketed.groupBy(*within, "_bucket").agg(
-        *[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    w_off = Window.partitionBy(*within).orderBy("_bucket").rowsBetween(
+    rows = in_range_parts(df, [*within, order_col])
+    totals = rows.groupBy(*within, "_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*within, "_bucket", *[
-        F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_o_{c}")
+    offsets = totals.select(*within, "_part", *[
+        F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}")
         for c in value_cols])
-    offsets = broadcast_if_small(offsets, None if within else len(cuts) + 1)
-
-    w_in = Window.partitionBy(*within, "_bucket").orderBy(order_col).rowsBetween(
+    inside = Window.partitionBy(*within, "_part").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
-    joined = _with_offsets(bucketed, offsets, [*within, "_bucket"])
-    for c in value_cols:
-        joined = joined.withColumn(
-            f"{c}{suffix}",
-            F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0)))
-    return joined.drop("_bucket", *[f"_o_{c}" for c in value_cols])
+    summed = join_on(rows, offsets, [*within, "_part"]).withColumns({
+        f"{c}{suffix}": F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))
+        for c in value_cols})
+    return summed.drop("_part", *[f"_o_{c}" for c in value_cols])
