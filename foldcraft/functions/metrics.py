@@ -83,6 +83,19 @@ def metric_agg(name: str, y: str = "y_true", pred: str = "y_pred",
     raise MetricError(f"metric {name!r} is not implemented")
 
 
+def class_metrics(truth: Column, probabilities: Column) -> dict[str, Column]:
+    """Accuracy and log loss where each row has an array with a probability for every class.
+
+    ``truth`` is the place of the true class.  The most probable class is predicted, the
+    first of equals.
+    """
+    p = F.get(probabilities, truth.cast("int"))
+    clipped = F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(LOGLOSS_EPS)),
+                                            F.lit(1.0 - LOGLOSS_EPS)))
+    best = F.array_position(probabilities, F.array_max(probabilities)) - 1
+    return {"accuracy": F.avg((best == truth).cast("double")), "logloss": F.avg(-F.log(clipped))}
+
+
 def invalid_log_count(y: str = "y_true", pred: str = "y_pred") -> Column:
     """Rows whose truth or prediction is at or below -1 (undefined log1p)."""
     return _count_if((F.col(y) <= -1) | (F.col(pred) <= -1))

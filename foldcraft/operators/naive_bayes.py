@@ -97,6 +97,22 @@ def positive_posterior(params: list[tuple], fold: int, positive=1) -> Column:
     return F.exp(joints[positive] - top) / denom
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, where ``value`` is worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def class_posteriors(params: list[tuple], fold: int, classes: int) -> Column:
+    """Posteriors of the classes 0, 1, ... as an array; 0 for one the fold never met."""
+    joints = [log_joint(params, fold, c) for c in range(classes)]
+    known = next(j for j in joints if j is not None)
+    joints = [known * 0 - float("inf") if j is None else j for j in joints]
+    weights = _once(F.array(*joints), lambda js: F.transform(
+        js, lambda j: F.exp(j - F.array_max(js))))
+    return _once(weights, lambda ws: F.transform(
+        ws, lambda w: w / F.aggregate(ws, F.lit(0.0), lambda a, b: a + b)))
+
+
 def heldout_posterior(params: list[tuple], k: int) -> Column:
     """Class-1 posterior of each row under the model of its own fold."""
     expr = None

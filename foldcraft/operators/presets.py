@@ -145,6 +145,8 @@ def fit_preset(preset: str, ts: TrainingSet, folds: list[int] | None = None,
                options: dict | None = None, seed: int = SEED) -> FittedFolds:
     """Fit ``preset`` on every fold of ``folds`` (default: all) in shared Spark jobs."""
     check_preset(preset, ts.task)
+    if preset != "nb_clf" and len(ts.classes or []) > 2:
+        raise PresetError(f"{preset} tells two classes apart, not {len(ts.classes)}")
     folds = list(range(ts.k)) if folds is None else list(folds)
     opts = {**PRESET_DEFAULTS[preset], **(options or {})}
     if preset == "logistic_clf":

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from foldcraft.operators.folds import assign_folds
 
@@ -26,6 +27,7 @@ class TrainingSet:
     label: str
     k: int
     task: str                # "binary" or "regression"
+    classes: list[str] | None = None    # names of text classes; a label is its class's place
 
     def fold_sizes(self) -> dict[int, int]:
         return {r["kfold"]: int(r["n"]) for r in
@@ -39,7 +41,8 @@ def prepare(table: DataFrame, features: list[str], label: str, k: int,
     feature; assign folds (contiguous for a float label, stratified otherwise).
 
     Under the tables' promise that rows equal in id are copies, removing
-    repeats over the projected columns equals removing exact repeats.
+    repeats over the projected columns equals removing exact repeats.  Text labels
+    become their places among all classes in ascending order.
     """
     cols = [order_by, *features, label]
     kept = table.select(*cols).dropDuplicates().dropna(subset=features)
@@ -47,9 +50,13 @@ def prepare(table: DataFrame, features: list[str], label: str, k: int,
     if task is None:
         from foldcraft.sources.tables import is_floating_type
         task = "regression" if is_floating_type(table.schema[label].dataType) else "binary"
+    value, classes = F.col(label), None
+    if isinstance(table.schema[label].dataType, T.StringType):
+        classes = sorted(r[0] for r in kept.select(label).distinct().collect() if r[0] is not None)
+        value = F.array_position(F.lit(classes), value) - 1
     rows = folded.select(order_by, *[F.col(c).cast("double").alias(c) for c in features],
-                         F.col(label).cast("double").alias(label), "kfold")
-    return TrainingSet(rows=rows, features=features, label=label, k=k, task=task)
+                         value.cast("double").alias(label), "kfold")
+    return TrainingSet(rows=rows, features=features, label=label, k=k, task=task, classes=classes)
 
 
 def in_training(fold: int) -> Column:

@@ -2,8 +2,8 @@
 evaluate, and store fold models, feature lists and held-out scores.
 
 All folds of a run are fitted in shared Spark jobs.  Outputs go to a model
-store partitioned by (model, version, fold): storing a fold replaces it, and a
-restarted run trains only folds whose model is not stored yet.  Reported
+store that keeps runs apart: storing a fold replaces it, and a restarted run trains
+only folds whose model it has not stored yet.  Reported
 metrics are always computed from the stored held-out scores, so a restart
 reports the same values as an uninterrupted run.
 """
@@ -61,7 +61,10 @@ def cross_validate(spark: SparkSession, ts: TrainingSet, preset: str, metrics: l
                    store: ModelStore, version: str = "v1", folds: list[int] | None = None,
                    run_id: int | None = None, restart: bool = True,
                    options: dict | None = None) -> CVResult:
-    """Fit ``preset`` per fold, store models and held-out scores, evaluate per fold."""
+    """Fit ``preset`` per fold, store models and held-out scores, evaluate per fold.
+
+    The training rows are released at the end if they were persisted.
+    """
     for m in metrics:
         check_metric(m)
     PR.check_preset(preset, ts.task)
@@ -91,6 +94,7 @@ def cross_validate(spark: SparkSession, ts: TrainingSet, preset: str, metrics: l
         raise ValueError("rmsle needs predictions above -1")
     values = evaluate(heldout, metrics, by=["fold"], count_col="n_valid")
     n_total = ts.rows.count()
+    ts.rows.unpersist()
     per_fold = values.select(
         F.col("fold").cast("int"), (F.lit(n_total) - F.col("n_valid")).alias("n_train"),
         "n_valid", *metrics)
@@ -251,7 +255,8 @@ def train_run(spark: SparkSession, data_dir: str, run_id: int, store: ModelStore
     ts = training_set(spark, data_dir, run["dataset"], run["target"], features, run["n_folds"])
     folds = [run["fold"]] if run["fold"] is not None else None
     metric = run["eval_metric"]
-    res = cross_validate(spark, ts, run["model"], [metric], store, version=run["version"],
+    res = cross_validate(spark, ts, run["model"], [metric], store.for_run(run_id),
+                         version=run["version"],
                          folds=folds, run_id=run_id, restart=folds is None)
     return res.per_fold.select(F.lit(run_id).cast("long").alias("run_id"), "fold", "n_train",
                                "n_valid", F.lit(metric).alias("metric"),

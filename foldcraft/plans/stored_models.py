@@ -415,15 +415,17 @@ SELECT id, product_code, machine_type, torque_nm, speed_rpm, air_temp_k, wear_mi
 
 
 def predict_from_store(spark: SparkSession, store_root: str, table: DataFrame, model: str,
-                       version: str, k: int = K, keep: list[str] | None = None) -> DataFrame:
+                       version: str, k: int = K, keep: list[str] | None = None,
+                       run: int | str | None = None) -> DataFrame:
     """Fold-ensemble scores of ``table`` from a model store written by cross-validation.
 
     Linear models compile to expressions; stored trees meet blocks of the table
-    in a shuffle.  ``target`` is the unweighted mean of the k fold scores.
+    in a shuffle.  ``target`` is the unweighted mean of the k fold scores.  ``run``
+    names the run whose models score, if they belong to one.
     """
     from foldcraft.sources.store import ModelStore
 
-    store = ModelStore(spark, store_root)
+    store = ModelStore(spark, store_root, run)
     keep = keep or ["id"]
     models = store.models()
     if models is None:

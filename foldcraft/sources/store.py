@@ -1,10 +1,11 @@
 """Model store: fold models, their ordered feature lists and held-out scores.
 
-Everything is stored as Parquet tables partitioned by (model, version, fold),
-so that storing one fold replaces exactly that fold (dynamic partition
-overwrite) and a restarted run can list the folds already stored.
+Each run has tables of its own, so that runs of one preset and version can share a
+store.  They are Parquet tables partitioned by (model, version, fold): storing one
+fold replaces exactly that fold (dynamic partition overwrite), and a restarted run
+can list the folds already stored.
 
-Layout under ``root``::
+Layout under ``root/run=<run>``::
 
     fold_models/   model_file, task, features, intercept, weights, n_trees, saved_at
     nb_params/     label, feature, prior, mean, variance
@@ -94,14 +95,23 @@ MODEL_ROW_SCHEMA = T.StructType([
 
 
 class ModelStore:
-    """Fold models, feature manifests and held-out scores under one root folder."""
+    """Fold models, feature manifests and held-out scores of one run.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``root`` may hold any number of runs; ``run`` names one, and is None for
+    cross-validation that belongs to no submitted run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, run: int | str | None = None):
         self.spark = spark
         self.root = root
+        self.run = run
+
+    def for_run(self, run: int | str | None) -> ModelStore:
+        """The tables of another run in the same store."""
+        return ModelStore(self.spark, self.root, run)
 
     def path(self, table: str) -> str:
-        return os.path.join(self.root, table)
+        return os.path.join(self.root, f"run={'none' if self.run is None else self.run}", table)
 
     # ---- writes -------------------------------------------------------------
     def save_model_rows(self, rows: DataFrame) -> None:
