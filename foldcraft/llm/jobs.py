@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldcraft.llm import (chat, context_tree, language, lines, mixing, negatives, packing, passages,
                            pieces, quality, simhash, vectors, whitening)
-from foldcraft.llm.text import WORD, crc_remainder, read_table
+from foldcraft.llm.text import WORD, crc_remainder, named, read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -78,10 +78,9 @@ def piece_model(folder: str | None = None) -> pieces.PieceModel:
 
 def encoded(docs: DataFrame, model: pieces.PieceModel) -> DataFrame:
     """Add ``pieces``, ``n_pieces`` and whether decoding them gives the text back."""
-    coded = docs.withColumn("pieces", pieces.encode_pieces(F.col("text"), F.col("doc_id"), model))
-    back = pieces.decode_pieces(F.col("pieces"), model)
-    return coded.withColumns({"n_pieces": F.size("pieces").cast("long"),
-                              "lossless": back.eqNullSafe(F.col("text"))})
+    coded = docs.withColumn("coded", pieces.encode_checked(F.col("text"), F.col("doc_id"), model))
+    return coded.select(*[named(c) for c in docs.columns], "coded.pieces",
+                        F.size("coded.pieces").cast("long").alias("n_pieces"), "coded.lossless")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,13 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcraft.llm.text import named, spare_name
+from foldcraft.llm.text import named, sliced, spare_name
 from foldcraft.session import ensure_checkpoint_dir
 
 CAPACITY = 2048
@@ -38,8 +37,10 @@ GROUPS = 256
 #: Steps of the linear program.  Any step leaves a valid plan, the last the best one.
 MAX_STEPS = 4000
 END_ID = 0
-#: Characters that are tokenised at once.
+#: Characters that are tokenised at once.  No token goes on from another character to
+#: white space, so texts can be cut there.
 SLICE = 1 << 20
+GAP = re.compile(r"(?<=\S)\s")
 #: Split pattern and special token of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -56,17 +57,6 @@ def byte_encoding(rank_file: str):
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def _slices(text: str) -> Iterator[str]:
-    """Parts of a text that can be tokenised apart: each but the first starts with white
-    space after another character, where no token continues."""
-    start = 0
-    for gap in re.finditer(r"(?<=\S)\s", text) if len(text) > SLICE else ():
-        if gap.start() - start >= SLICE:
-            yield text[start:gap.start()]
-            start = gap.start()
-    yield text[start:]
-
-
 def cut_documents(docs: DataFrame, encoding, capacity: int = CAPACITY, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Token ids of every document and a closing END_ID, in pieces that fit a sequence.
@@ -88,7 +78,7 @@ def cut_documents(docs: DataFrame, encoding, capacity: int = CAPACITY, id_col: s
                 rows, pieces = [], []
                 for row, text in enumerate(part.column(1)):
                     ids = [coder.encode_to_numpy(s, allowed_special="all")
-                           for s in _slices(text.as_py() or "")]
+                           for s in sliced(text.as_py() or "", SLICE, GAP)]
                     ids = np.concatenate([*ids, [END_ID]]).astype("<u4")
                     start, end = 0, len(ids) % capacity or capacity
                     for piece in range(-(-len(ids) // capacity)):

@@ -4,16 +4,16 @@ A merge-type (BPE) model joins neighbouring pieces in order of their scores.
 Here each candidate that comes up on the agenda is skipped with a given
 probability, decided by a keyed hash of the place in the text, so that a word is
 cut in many valid ways that all decode to it.  The same seed always gives the
-same pieces.  A word's pieces follow from the skips made in it, so words that
-meet the same skips again need no new agenda.
+same pieces.  A word's pieces follow from the skips made in it, so the agenda runs
+once for each word and set of skips, and arrays do the rest for many words at once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
-from math import log, log1p
+from math import log1p
 from struct import pack
 
 import numpy as np
@@ -21,17 +21,21 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from foldcraft.llm.text import mix
+from foldcraft.llm.text import mix, sliced
 
 DROPOUT = 0.1
-CACHED_WORDS = 200_000
+#: Bytes that a task keeps of words cut before, and words that it cuts at once.
+CACHE_BYTES = 100 << 20
+CHUNK_WORDS = 200_000
+#: Characters after which a text is cut, before a space that starts a word.
+SLICE = 1 << 20
+GAP = re.compile("(?<! ) ")
 #: Longer words rarely come again, so their pieces are not kept.
 LONG_WORD = 40
-#: Rank of a pair that cannot merge, and number of a skip that never comes.
+#: Rank of a pair that cannot merge.
 _NEVER = 1 << 62
 _LETTER = "[a-zA-ZÀ-ÖØ-öø-ɏ]"
 _MARKS = ".,;:!?|*$%&#()\"'-"
-_MASK = (1 << 64) - 1
 
 
 class PieceModel:
@@ -145,85 +149,211 @@ class PieceModel:
         return b"".join(map(self.contents.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def _later_skips(skip: int, key: int, scale: float) -> Iterator[int]:
-    """``skip`` and the numbers of the skips after it, drawn from ``key``."""
-    while True:
-        yield skip
-        key = (key ^ key >> 32) * 0xD6E8FEB86659FD93 + 0x9E3779B97F4A7C15 & _MASK
-        mixed = (key ^ key >> 32) * 0xD6E8FEB86659FD93 & _MASK
-        skip += 1 + int(log(((mixed >> 12) + 0.5) / (1 << 52)) * scale)
+class _Growing:
+    """An array with room for more values at its end."""
 
+    def __init__(self, kind: type):
+        self.values, self.count = np.zeros(1 << 10, kind), 0
 
-def encode_pieces(text: Column, key: Column, model: PieceModel, dropout: float = DROPOUT,
-                  seed: int = 0) -> Column:
-    """Piece ids of each text, as ``array<int>``.
+    def extend(self, new) -> None:
+        end = self.count + len(new)
+        if end > len(self.values):
+            self.values = np.resize(self.values, 2 * end)
+        self.values[self.count:end] = new
+        self.count = end
 
-    Every candidate merge is skipped with probability ``dropout``, drawn anew for
-    each place in each text from ``seed``, ``key`` (such as the document's id) and
-    the word's position.  With ``dropout`` 0 the result is the model's own
-    encoding.  A null text gives null and an empty one no pieces.  Texts are not
-    normalised, so :func:`decode_pieces` returns them unchanged.
+
+class _Cases:
+    """Frequent words with the skips made in them, and their pieces.
+
+    Cases of a word and its skips are numbered.  ``after[first[case] + skip]`` is the case
+    with one skip more, or -1 if that has not come up yet.
+    """
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        self.clear()
+
+    def __reduce__(self):
+        return _Cases, (self.model,)
+
+    def clear(self):
+        self.words: dict[str, int] = {}
+        self.names: list[tuple] = []
+        self.came, self.first, self.start, self.size, self.after = (
+            _Growing(np.int64) for _ in range(5))
+        self.pieces = _Growing(np.int32)
+
+    def nbytes(self) -> int:
+        """About how much memory all cases take."""
+        return 300 * len(self.names) + 8 * self.after.count + 4 * self.pieces.count
+
+    def add(self, names: list[tuple]) -> range:
+        """Run the agenda for new cases and return their numbers."""
+        ids, size, came = _agendas(self.model, names)
+        self.start.extend(self.pieces.count + np.cumsum(size) - size)
+        self.first.extend(self.after.count + np.cumsum(came) - came)
+        self.size.extend(size)
+        self.came.extend(came)
+        self.pieces.extend(ids)
+        self.after.extend(np.full(came.sum(), -1))
+        self.names += names
+        return range(len(self.names) - len(names), len(self.names))
+
+    def skip(self, cases: np.ndarray, skips: np.ndarray) -> np.ndarray:
+        """Each case with one more skip."""
+        places = self.first.values[cases] + skips
+        missing = np.flatnonzero(self.after.values[places] < 0)
+        if len(missing):
+            new, at = np.unique(places[missing], return_index=True)
+            at = missing[at]
+            numbers = self.add([(*self.names[case], skip) for case, skip in zip(
+                cases[at].tolist(), skips[at].tolist(), strict=True)])
+            self.after.values[new] = numbers
+        return self.after.values[places]
+
+
+def _agendas(model: PieceModel, cases: list[tuple]) -> tuple[np.ndarray, ...]:
+    """Piece ids of words with skips, one after the other, and for each how many pieces it has
+    and how many candidates came up."""
+    cut = [model.encode_word(word, skips) for word, *skips in cases]
+    size = np.array([len(ids) // 4 for ids, _ in cut], np.int64)
+    return (np.frombuffer(b"".join([ids for ids, _ in cut]), np.int32), size,
+            np.array([came for _, came in cut], np.int64))
+
+
+def _skips(places: np.ndarray, most: np.ndarray, scale: float):
+    """Yield rounds of skips: which places have one more, and its number, below ``most``."""
+    keys, draws = places.copy(), places
+    skips, open_ = np.full(len(places), -1), np.arange(len(places))
+    factor, shift = np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
+    while scale and len(open_):
+        uniform = ((draws >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
+        skips[open_] += 1 + (np.log(uniform) * scale).astype(np.int64)
+        open_ = open_[skips[open_] < most[open_]]
+        yield open_, skips[open_]
+        key = keys[open_]
+        keys[open_] = key = (key ^ key >> shift) * factor + np.uint64(0x9E3779B97F4A7C15)
+        draws = (key ^ key >> shift) * factor
+
+
+def _cut_words(known: _Cases, words: list[str], places: np.ndarray, scale: float):
+    """Piece ids of all words, one after the other, and how many each word has.
+
+    Words that are neither known nor come twice here, and very long ones, are cut apart
+    with their own skips and then forgotten.  A word of n characters has n - 1 candidates, and
+    each merge brings up two more at most.
+    """
+    if known.nbytes() > CACHE_BYTES:
+        known.clear()
+    number = {word: i for i, word in enumerate(dict.fromkeys(words))}
+    which = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+    cases = np.array([known.words.get(w, -1) for w in number], np.int64)
+    length = np.array([len(w) for w in number], np.int64)
+    new = np.flatnonzero((cases < 0) & (np.bincount(which) > 1) & (length <= LONG_WORD))
+    names = list(number)
+    cases[new] = known.add([(names[i],) for i in new.tolist()])
+    known.words.update(zip([names[i] for i in new.tolist()], cases[new].tolist(), strict=True))
+    cases = cases[which]
+
+    often, seldom = np.flatnonzero(cases >= 0), np.flatnonzero(cases < 0)
+    state = cases[often]
+    most = known.came.values[state]
+    for open_, skips in _skips(places[often], most, scale):
+        state[open_] = known.skip(state[open_], skips)
+        most[open_] = known.came.values[state[open_]]
+
+    rounds = list(_skips(places[seldom], 3 * length[which[seldom]], scale))
+    owner, skips = (np.concatenate([np.zeros(0, np.int64), *part])
+                    for part in (zip(*rounds, strict=True) if rounds else ((), ())))
+    skips = skips[np.argsort(owner, kind="stable")].tolist()
+    ends = np.cumsum(np.bincount(owner, minlength=len(seldom))).tolist()
+    ids, size_apart, _ = _agendas(known.model, [
+        (words[i], *skips[a:b]) for i, a, b in zip(seldom.tolist(), [0, *ends[:-1]], ends, strict=True)]
+        if len(seldom) else [])
+
+    size, start = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    size[often], start[often] = known.size.values[state], known.start.values[state]
+    size[seldom] = size_apart
+    start[seldom] = known.pieces.count + np.cumsum(size_apart) - size_apart
+    at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+    return np.r_[known.pieces.values[:known.pieces.count], ids][at], size
+
+
+def _cut_texts(known: _Cases, texts: list[str | None], keys: np.ndarray, scale: float):
+    """Piece ids of each text."""
+    found: list[list[np.ndarray]] = [[] for _ in texts]
+    words: list[str] = []
+    parts: list[tuple[int, int, int]] = []          # text, its words before, words here
+
+    def cut():
+        owner, before, count = np.array(parts, np.int64).reshape(-1, 3).T
+        ends = np.cumsum(count)
+        position = np.arange(len(words)) + np.repeat(before - ends + count, count)
+        places = mix(np.repeat(keys[owner], count), position.astype(np.uint64))
+        ids, size = _cut_words(known, words, places, scale)
+        ends = np.r_[0, np.cumsum(size)][ends]
+        for text, part in zip(owner.tolist(), np.split(ids, ends[:-1]), strict=True):
+            found[text].append(part)
+        words.clear()
+        parts.clear()
+
+    for number, text in enumerate(texts):
+        before = 0
+        for part in sliced(" " + text, SLICE, GAP) if text else ():
+            new = known.model.words.findall(part)
+            words += new
+            parts.append((number, before, len(new)))
+            before += len(new)
+            if len(words) >= CHUNK_WORDS:
+                cut()
+    if parts:
+        cut()
+    return [np.concatenate(ids) if ids else np.zeros(0, np.int32) for ids in found]
+
+
+def encode_checked(text: Column, key: Column, model: PieceModel, dropout: float = DROPOUT,
+                   seed: int = 0) -> Column:
+    """As :func:`encode_pieces`, with a check: ``struct<pieces, lossless>``.
+
+    ``lossless`` tells whether the pieces decode to the text; it is true for null.
     """
     if not 0 <= dropout < 1:
         raise ValueError("dropout must be at least 0 and below 1")
     # Candidates between two skips: the logarithm of a uniform number times this.
     scale = 1 / log1p(-dropout) if dropout else 0.0
-    # Words with the skips made in them, and their pieces.  A worker keeps a broadcast
-    # value from task to task, so what it has cut once is there for later tasks.
-    recent = SparkSession.active().sparkContext.broadcast([{}, {}])
+    # A worker keeps a broadcast value from task to task, and so the words cut before.
+    shared = SparkSession.active().sparkContext.broadcast(_Cases(model))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<pieces: array<int>, lossless: boolean>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        found, sizes, missing = [], [], []
-        known, old = recent.value
-
-        def cut(case: str | tuple) -> tuple[bytes, int]:
-            """Pieces of a word, or of a word with the skips that follow it."""
-            word, *skips = (case,) if isinstance(case, str) else case
-            known[case] = out = old.get(case) or model.encode_word(word, skips)
-            return out
-
-        for value, text_key in zip(texts, keys.to_numpy().view(np.uint64), strict=True):
-            value = value.as_py()
-            if len(known) > CACHED_WORDS:
-                known, old = {}, known
-                recent.value[:] = known, old
-            words = model.words.findall(" " + value) if value else []
-            places = mix(np.full(len(words), text_key), np.arange(len(words), dtype=np.uint64))
-            if dropout:
-                uniform = ((places >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
-                firsts = (np.log(uniform) * scale).astype(np.int64).tolist()
-            else:
-                firsts = [_NEVER] * len(words)
-            coded = []
-            for i, (word, skip) in enumerate(zip(words, firsts, strict=True)):
-                if len(word) > LONG_WORD:
-                    skips = _later_skips(skip, int(places[i]), scale) if dropout else ()
-                    coded.append(model.encode_word(word, skips)[0])
-                    continue
-                ids, came = known.get(word) or cut(word)
-                if skip < came:
-                    case = word, skip
-                    ids, came = known.get(case) or cut(case)
-                    if skip + 1 < came:
-                        skips = _later_skips(skip, int(places[i]), scale)
-                        next(skips)
-                        while (skip := next(skips)) < came:
-                            case += (skip,)
-                            ids, came = known.get(case) or cut(case)
-                coded.append(ids)
-            found.append(b"".join(coded))
-            sizes.append(len(found[-1]) // 4)
-            missing.append(value is None)
-        offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
-        return pa.ListArray.from_arrays(
-            pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)),
-            mask=pa.array(missing, pa.bool_()))
+        values = texts.to_pylist()
+        found = _cut_texts(shared.value, values, keys.to_numpy().view(np.uint64), scale)
+        back = [text is None or model.decode(ids.tolist()) == text
+                for text, ids in zip(values, found, strict=True)]
+        offsets = np.r_[0, np.cumsum([len(ids) for ids in found])].astype(np.int32)
+        pieces = pa.ListArray.from_arrays(
+            pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *found])),
+            mask=pa.array([v is None for v in values], pa.bool_()))
+        return pa.StructArray.from_arrays([pieces, pa.array(back)], ["pieces", "lossless"])
 
     # Else Spark would encode a text again for each expression on its pieces.
     return encode.asNondeterministic()(text.cast("string"), F.xxhash64(key, F.lit(seed)))
 
 
+def encode_pieces(text: Column, key: Column, model: PieceModel, dropout: float = DROPOUT,
+                  seed: int = 0) -> Column:
+    """Piece ids of each text, as ``array<int>``.
+
+    Every candidate merge is skipped with probability ``dropout``, drawn anew for
+    each place in each text from ``seed``, ``key`` (such as the document's id) and
+    the word's position.  With ``dropout`` 0 the result is the model's own
+    encoding.  A null text gives null and an empty one no pieces.  Texts are not
+    normalised, so :func:`decode_pieces` returns them unchanged.
+    """
+    return encode_checked(text, key, model, dropout, seed)["pieces"]
+
+
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
     """The text that each list of piece ids stands for; null for null."""
 

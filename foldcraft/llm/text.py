@@ -8,7 +8,8 @@ UTF-8 bytes, so only A to Z change when a text is lower-cased.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,15 @@ def texts_as_bytes(column: pa.Array) -> list[bytes]:
         column.type) else pa.binary()).to_pylist()]
 
 
+def sliced(text: str, size: int, gap: re.Pattern) -> Iterator[str]:
+    """Parts of a text, each cut at the first ``gap`` after ``size`` characters."""
+    start = 0
+    while len(text) - start > size and (cut := gap.search(text, start + size)):
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def hashes(items: Iterable[bytes], count: int) -> np.ndarray:
     """64-bit hash of each byte string."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, count)

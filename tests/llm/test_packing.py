@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from foldcraft.llm import jobs, packing
+from foldcraft.llm.text import sliced
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -82,12 +83,11 @@ def test_query_matches_the_tokenizer(spark, tmp_path):
     assert len({r["sequence_id"] for r in got}) <= first_fit(r["length"] for r in got) + 1
 
 
-def test_slices_change_nothing(monkeypatch):
+def test_slices_change_nothing():
     encoding = packing.byte_encoding(os.path.join(FOLDER, jobs.BYTE_RANKS))
     rnd = random.Random(4)
     text = "".join(rnd.choice(["ab", " ", "  ", "\n", "7", "é", "'s", "."]) for _ in range(3000))
-    monkeypatch.setattr(packing, "SLICE", 10)
-    parts = list(packing._slices(text))
+    parts = list(sliced(text, 10, packing.GAP))
     assert len(parts) > 50 and "".join(parts) == text
     assert [i for p in parts for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 

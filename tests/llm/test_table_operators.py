@@ -120,3 +120,16 @@ def test_stages_take_odd_rows(spark, stage_docs, odd_dir, name, stage):
         assert stage(spark, stage_docs.limit(0), odd_dir).count() == 0
     if name == "distinct_documents":
         assert rows < stage_docs.count() and out.groupBy("doc_id").count().where("count > 1").count() == 0
+
+
+def test_pipeline_keeps_columns_named_like_its_own(spark, sf_dir):
+    docs = spark.createDataFrame(
+        [(i, f"The sea was calm on day {i} of the long voyage home", "en", "web", 40, 5, 6, 7)
+         for i in range(30)],
+        "doc_id long, text string, lang string, source string, n_chars long, _copy int, _dropped int, "
+        "copies int")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, sf_dir)
+        assert out.columns == docs.columns, name
+        rows = out.select("_copy", "_dropped", "copies").distinct().collect()
+        assert [tuple(r) for r in rows] == [(5, 6, 7)], name
