@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcraft.llm import jobs, language, lines, simhash
-from foldcraft.llm.text import read_table
+from foldcraft.llm.text import named, read_table, spare_name
 from foldcraft.session import ensure_checkpoint_dir
 
 
@@ -24,14 +24,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but one of them."""
-    out = lines.drop_shared_lines(docs, dropped_col="_dropped")
-    return out.withColumn("n_chars", F.when(F.col("_dropped") > 0, F.length("text").cast("long"))
-                          .otherwise(F.col("n_chars"))).select(docs.columns)
+    dropped = spare_name(docs, "_dropped")
+    out = lines.drop_shared_lines(docs, dropped_col=dropped)
+    return out.withColumn("n_chars", F.when(F.col(dropped) > 0, F.length("text").cast("long"))
+                          .otherwise(F.col("n_chars"))).select([named(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate component."""
-    return simhash.drop_near_duplicates(docs).select(docs.columns)
+    return simhash.drop_near_duplicates(docs).select([named(c) for c in docs.columns])
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +43,12 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("version")).alias("key")
     mix = jobs.source_mix(docs.select(key, "source", jobs.count_words(F.col("text")).alias("size")),
                           id_col="key")
-    copies = mix.groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")).select(
-        F.col("doc_id.doc_id").alias("_doc"), F.col("doc_id.version").alias("_version"), "_copies")
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_doc"]) &
-                      (F.xxhash64(docs["text"]) == copies["_version"]))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-            .select(docs.columns))
+    copies = mix.groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).alias("mix")
+    return (docs.alias("docs").join(copies, F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id.doc_id")) &
+                                    (F.xxhash64("docs.text") == F.col("mix.doc_id.version")))
+            .select("docs.*", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))
+                    .alias(spare_name(docs, "_copy")))
+            .select([named(c) for c in docs.columns]))
 
 
 def subword_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
