@@ -13,7 +13,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 from math import log1p
+from operator import add
 from struct import pack
 
 import numpy as np
@@ -25,7 +27,7 @@ from foldcraft.llm.text import mix, sliced
 
 DROPOUT = 0.1
 #: Bytes that a task keeps of words cut before, and words that it cuts at once.
-CACHE_BYTES = 100 << 20
+CACHE_BYTES = 256 << 20
 CHUNK_WORDS = 200_000
 #: Characters after which a text is cut, before a space that starts a word.
 SLICE = 1 << 20
@@ -117,32 +119,32 @@ class PieceModel:
     def _encode_short(self, word: str, skips: Iterable[int]) -> tuple[bytes, int]:
         """As :meth:`encode_word`; a plain list is the faster agenda while it is short."""
         parts, rank_of = list(word), self.ranks.get
-        agenda = [rank_of(word[i:i + 2], _NEVER) for i in range(len(word) - 1)]
+        agenda = list(map(rank_of, map(add, word, word[1:]), repeat(_NEVER)))
         came, skips = 0, iter(skips)
         skip = next(skips, -1)
-        while agenda:
-            rank = min(agenda)
-            if rank == _NEVER:
-                break
+        while agenda and (rank := min(agenda)) != _NEVER:
             i = agenda.index(rank)
             came += 1
             if came - 1 == skip:
                 skip = next(skips, -1)
                 agenda[i] = _NEVER
                 continue
-            part = parts[i] = parts[i] + parts.pop(i + 1)
             del agenda[i]
-            if i < len(agenda):
-                agenda[i] = rank_of(part + parts[i + 1], _NEVER)
+            part = parts[i] = parts[i] + parts.pop(i + 1)
             if i:
                 agenda[i - 1] = rank_of(parts[i - 1] + part, _NEVER)
+            if i < len(agenda):
+                agenda[i] = rank_of(part + parts[i + 1], _NEVER)
         return self._ids(parts), came
 
     def _ids(self, parts: Iterable[str]) -> bytes:
         """Piece ids of text parts; those without a piece become byte pieces."""
-        codes = self.codes
-        return b"".join([codes[p] if p in codes else
-                         b"".join([self.byte_codes[b] for b in p.encode()]) for p in parts])
+        parts, codes = list(parts), self.codes
+        try:
+            return b"".join(map(codes.__getitem__, parts))
+        except KeyError:
+            return b"".join([codes[p] if p in codes else
+                             b"".join([self.byte_codes[b] for b in p.encode()]) for p in parts])
 
     def decode(self, ids: list[int]) -> str:
         """The text that a list of piece ids stands for."""
