@@ -55,11 +55,11 @@ def calibrate(df: DataFrame, by: list[str], y: str = "y_true", score: str = "y_p
     keys = [*groups, T.StructField("_part", T.LongType()), T.StructField("_block", T.LongType())]
 
     def pool_range(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(score)
+        part = part.sort_values("_place")
         blocks = pool_violators(part["_pos"].to_numpy(), part["_n"].to_numpy())
         which = np.repeat(np.arange(len(blocks)), blocks[:, 2])
         return part.assign(_block=which, _pos=blocks[which, 0], _n=blocks[which, 1],
-                           _first=np.diff(which, prepend=-1) > 0)
+                           _first=np.diff(which, prepend=-1) > 0).drop(columns="_place")
 
     def pool_group(blocks: pd.DataFrame) -> pd.DataFrame:
         blocks = blocks.sort_values(["_part", "_block"])

@@ -1,27 +1,24 @@
 """Cross-validation fold assignment, fold membership and train/valid splits.
 
-Folds are unshuffled: rows are ranked by an explicit, unique-enough order key
+Folds are unshuffled: rows are ordered by an explicit, unique-enough key
 (file order is not a Spark concept).  A floating-point target gets contiguous
 blocks; any other target gets stratified folds that keep class proportions.
-Ranking is distributed (see :mod:`foldcraft.operators.ranking`).
+
+A fold starts at a certain rank, so all it takes are the keys at these ranks.  They
+come from counting rows per key and adding the counts up in order; then each row's fold
+follows from comparing its key with them.  Whole rows are never sorted or shuffled.
 """
 
 from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from foldcraft.operators.ranking import (broadcast_if_small, contiguous_fold_expr,
-                                         rank_within)
+from foldcraft.operators.ranking import broadcast_if_small, join_on, prefix_sum_within
 from foldcraft.sources.tables import is_floating_type
 
-# Most distinct classes a stratified split accepts; each class becomes K rows of
-# a broadcast allocation table.
-MAX_CLASSES = 100_000
-
 
 class FoldError(ValueError):
     """Raised for fold settings that cannot produce a valid split."""
@@ -35,90 +32,77 @@ def check_fold_count(k: int, n_rows: int) -> None:
 
 
 def kfold_contiguous(df: DataFrame, k: int, order_by: str | list[str] = "id",
-                     fold_col: str = "kfold", n_rows: int | None = None,
-                     rows_per_bucket: int | None = None) -> DataFrame:
+                     fold_col: str = "kfold") -> DataFrame:
     """Cut rows, in ``order_by`` order, into ``k`` consecutive near-equal blocks.
 
     With n rows, q = n div k and m = n mod k, the first m folds hold q + 1 rows
     and the others q.  Every row keeps its columns and gains ``fold_col``.
     """
-    order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    if n_rows is None:
-        n_rows = df.count()
-    check_fold_count(k, n_rows)
-    ranked = rank_within(df, order_cols, rank_col="_rank", n_rows=n_rows,
-                         rows_per_bucket=rows_per_bucket)
-    return ranked.withColumn(fold_col, contiguous_fold_expr(F.col("_rank"), n_rows, k)) \
-        .drop("_rank")
-
-
-def _allocation_rows(classes: list[tuple], k: int) -> list[tuple]:
-    """(label, fold, start, end) rank ranges for each class, classes in given order.
-
-    Class c with n_c rows, after o_c rows of earlier classes, gives fold i
-    n_c div k rows plus one when (i - o_c) mod k < n_c mod k; its rows fill
-    fold 0 first, then 1, and so on.
-    """
-    rows = []
-    offset = 0
-    for label, n_c in classes:
-        q, m = divmod(n_c, k)
-        start = 0
-        for i in range(k):
-            size = q + (1 if (i - offset) % k < m else 0)
-            rows.append((label, i, start, start + size))
-            start += size
-        offset += n_c
-    return rows
+    check_fold_count(k, df.count())
+    return _cut_classes(df.withColumn("_class", F.lit(0)), "_class", k, order_by, fold_col).drop("_class")
 
 
 def kfold_stratified(df: DataFrame, label: str, k: int, order_by: str | list[str] = "id",
-                     fold_col: str = "kfold", rows_per_bucket: int | None = None) -> DataFrame:
+                     fold_col: str = "kfold") -> DataFrame:
     """Cut each class into ``k`` folds so that folds keep the class proportions.
 
     Classes are taken in order of first appearance in ``order_by`` order (not
     by value).  This differs from tiling each class separately, which would put
     every class's remainder into the first folds.
     """
-    order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
     if k < 2:
         raise FoldError(f"number of folds must be at least 2, got {k}")
-    summary = (df.groupBy(label)
-               .agg(F.min(F.struct(*order_cols)).alias("_first"),
-                    F.count(F.lit(1)).alias("_n"))
-               .limit(MAX_CLASSES + 1).collect())
-    if len(summary) > MAX_CLASSES:
-        raise FoldError(f"label {label!r} has more than {MAX_CLASSES} classes")
-    summary.sort(key=lambda r: tuple(r["_first"]))
-    classes = [(r[label], int(r["_n"])) for r in summary]
-    if not classes or all(n < k for _, n in classes):
+    sizes = df.groupBy(label).count()
+    few, most = sizes.agg(F.count_if(F.col("count") < k), F.max("count")).first()
+    if (most or 0) < k:
         raise FoldError(f"every class of {label!r} has fewer than {k} rows")
-    small = [c for c, n in classes if n < k]
-    if small:
-        warnings.warn(f"classes {small} of {label!r} have fewer than {k} rows", stacklevel=2)
-
-    label_type = df.schema[label].dataType
-    alloc_schema = T.StructType([
-        T.StructField("_label", label_type),
-        T.StructField(fold_col, T.IntegerType()),
-        T.StructField("_start", T.LongType()),
-        T.StructField("_end", T.LongType()),
-    ])
-    alloc_rows = _allocation_rows(classes, k)
-    alloc = df.sparkSession.createDataFrame(alloc_rows, alloc_schema)
-    alloc = broadcast_if_small(alloc, len(alloc_rows))
-
-    ranked = rank_within(df, order_cols, within=[label], rank_col="_rank",
-                         rows_per_bucket=rows_per_bucket)
-    cond = (ranked[label].eqNullSafe(alloc["_label"])
-            & (ranked["_rank"] >= alloc["_start"]) & (ranked["_rank"] < alloc["_end"]))
-    out = ranked.join(alloc, cond, "inner")
-    return out.select(*df.columns, F.col(fold_col))
+    if few:
+        warnings.warn(f"{few} classes of {label!r} have fewer than {k} rows", stacklevel=2)
+    return _cut_classes(df, label, k, order_by, fold_col)
+
+
+def _fold_starts(rows: Column, earlier: Column, k: int) -> Column:
+    """Ranks at which folds 1 to k - 1 of a class start.
+
+    After ``earlier`` rows of other classes, a class of n rows gives fold i n div k of
+    them, and one more if (i - earlier) mod k < n mod k.
+    """
+    def longer(i: Column) -> Column:
+        return F.pmod(i - earlier, F.lit(k)) < F.pmod(rows, F.lit(k))
+
+    return F.transform(F.sequence(F.lit(1), F.lit(k - 1)), lambda i: i * F.floor(rows / k) + F.size(
+        F.filter(F.sequence(F.lit(0), i - 1), longer)))
+
+
+def _cut_classes(df: DataFrame, label: str, k: int, order_by: str | list[str],
+                 fold_col: str) -> DataFrame:
+    """Add each row's fold within its class."""
+    key = F.struct(*([order_by] if isinstance(order_by, str) else order_by))
+    counts = df.groupBy(label, key.alias("_key")).agg(F.count("*").alias("_n"))
+    keys = prefix_sum_within(counts, "_key", ["_n"], within=[label])
+    classes = keys.groupBy(label).agg(F.min("_key").alias("_first"), F.sum("_n").alias("_rows"))
+    classes = prefix_sum_within(classes, "_first", ["_rows"]).select(
+        label, _fold_starts(F.col("_rows"), F.col("_rows_before"), k).alias("_starts"))
+    # A fold starts at a key, after so many of the rows that share it.
+    starts = join_on(keys, broadcast_if_small(classes), [label]).select(label, "_key", F.explode(F.filter(
+        F.transform("_starts", lambda s: s - F.col("_n_before")),
+        lambda after: (after >= 0) & (after < F.col("_n")))).alias("_after"))
+    cuts = starts.groupBy(label).agg(F.collect_list(F.struct("_key", "_after")).alias("_cuts")).checkpoint()
+    rows = join_on(df.withColumn("_key", key), broadcast_if_small(cuts), [label], "left")
+    within = F.exists("_cuts", lambda c: (c["_key"] == F.col("_key")) & (c["_after"] > 0))
+    number = F.row_number().over(Window.partitionBy(label, "_key").orderBy("_key")) - 1
+    parts = [rows.where(~F.coalesce(within, F.lit(False))).withColumn("_copy", F.lit(0))]
+    if cuts.where(F.exists("_cuts", lambda c: c["_after"] > 0)).head(1):
+        parts.append(rows.where(within).withColumn("_copy", number))
+    passed = F.size(F.filter("_cuts", lambda c: (c["_key"] < F.col("_key")) | (
+        (c["_key"] == F.col("_key")) & (c["_after"] <= F.col("_copy")))))
+    folded = [part.select(*df.columns, F.when(F.col("_cuts").isNull(), 0).otherwise(passed)
+                          .cast("int").alias(fold_col)) for part in parts]
+    return folded[0] if len(folded) == 1 else folded[0].union(folded[1])
 
 
 def assign_folds(df: DataFrame, target: str, k: int, order_by: str | list[str] = "id",
-                 fold_col: str = "kfold", stratify: bool | None = None,
-                 rows_per_bucket: int | None = None) -> DataFrame:
+                 fold_col: str = "kfold", stratify: bool | None = None) -> DataFrame:
     """Add ``fold_col``: contiguous folds for a float target, stratified otherwise.
 
     ``stratify`` overrides the choice made from the target's type.
@@ -126,8 +110,8 @@ def assign_folds(df: DataFrame, target: str, k: int, order_by: str | list[str] =
     if stratify is None:
         stratify = not is_floating_type(df.schema[target].dataType)
     if stratify:
-        return kfold_stratified(df, target, k, order_by, fold_col, rows_per_bucket)
-    return kfold_contiguous(df, k, order_by, fold_col, rows_per_bucket=rows_per_bucket)
+        return kfold_stratified(df, target, k, order_by, fold_col)
+    return kfold_contiguous(df, k, order_by, fold_col)
 
 
 def shuffle_key(cols: list[str], seed: int) -> Column:

@@ -1,64 +1,22 @@
 """Distributed ranking and prefix sums without a single-partition window.
 
-A window ordered over a whole table runs in one task.  Instead the order key is
-cut into range buckets whose boundaries come from one approximate-quantile
-pass.  Rows are counted per (group, bucket); running totals over that small
-table give each bucket's offset; a window partitioned by (group, bucket) then
-adds the position inside the bucket.  Equal keys always fall into the same
-bucket, so ties stay next to each other.
+A window ordered over a whole table runs in one task.  Instead rows are dealt out by
+ranges of the order key and written once.  Each range's total goes into a small table,
+whose running sums say where the range starts; only the rest is worked out inside a
+range.  Equal keys always fall into the same range, so ties stay next to each other.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldcraft.session import ensure_checkpoint_dir
 
-# Rows one bucket should hold at most; a bucket is sorted inside one task.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Largest small table (rows) the library broadcasts without further thought.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def choose_bucket_count(spark, n_rows: int, rows_per_bucket: int | None = None,
-                        min_buckets: int | None = None) -> int:
-    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
-    if min_buckets is None:
-        min_buckets = spark.sparkContext.defaultParallelism
-    wanted = max(min_buckets, math.ceil(n_rows / rows_per_bucket))
-    # Never more buckets than rows, and a bounded boundary array.
-    return int(max(1, min(wanted, max(n_rows, 1), 1_000_000)))
-
-
-def range_boundaries(df: DataFrame, order_col: str, n_buckets: int) -> list[float]:
-    """Approximate quantile cut points of ``order_col`` (one aggregation pass)."""
-    if n_buckets <= 1:
-        return []
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    accuracy = max(10_000, 20 * n_buckets)
-    row = df.select(F.percentile_approx(F.col(order_col).cast("double"), probs, accuracy)
-                    .alias("q")).first()
-    cuts = row["q"] or []
-    return sorted({float(c) for c in cuts if c is not None and not math.isnan(c)})
-
-
-def add_range_bucket(df: DataFrame, order_col: str, cuts: list[float],
-                     bucket_col: str = "_bucket") -> DataFrame:
-    """Add the range bucket of ``order_col``: monotone in the key, JVM binary search."""
-    if not cuts:
-        return df.withColumn(bucket_col, F.lit(0).cast("int"))
-    splits = [-math.inf, *cuts, math.inf]
-    tmp = f"{bucket_col}_key"
-    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=bucket_col,
-                            handleInvalid="keep")
-    out = bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double")))
-    return out.drop(tmp).withColumn(bucket_col, F.col(bucket_col).cast("int"))
-
-
 def broadcast_if_small(small: DataFrame, n_rows: int | None = None,
                        limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``small`` only when its row count is known to be under ``limit``."""
@@ -76,60 +34,36 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     return left.join(right, same, how).drop(*[f"_k{i}" for i in range(len(keys))])
 
 
-def in_range_parts(df: DataFrame, order_cols: list[str], part_col: str = "_part") -> DataFrame:
-    """``df`` dealt out by ranges of ``order_cols``, written once, plus each row's part.
+def in_range_parts(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """``df`` sorted into ranges of ``order_cols`` and written once, with places.
 
-    Parts are numbered in order.  A written table keeps its partitions, so the numbers
-    stay the same however often the result is read.
+    Adds ``_part``, numbered in order, and ``_place``, which rises by one from row to row
+    of a part.  A written table keeps its partitions and their order, so both stay the
+    same however often the result is read.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    parts = df.repartitionByRange(*order_cols).checkpoint()
-    return parts.withColumn(part_col, F.shiftright(F.monotonically_increasing_id(), 33))
+    rows = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).checkpoint()
+    return rows.withColumn("_place", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright("_place", 33))
 
 
 def rank_within(df: DataFrame, order_cols: list[str], within: list[str] | None = None,
-                rank_col: str = "_rank", rows_per_bucket: int | None = None,
-                n_rows: int | None = None) -> DataFrame:
+                rank_col: str = "_rank") -> DataFrame:
     """Add the 0-based rank of each row in ``order_cols`` order inside ``within`` groups.
 
     Rows with equal order values get consecutive ranks in unspecified order.
-    The first order column decides the range buckets.
     """
     within = list(within or [])
-    spark = df.sparkSession
-    if n_rows is None:
-        n_rows = df.count()
-    n_buckets = choose_bucket_count(spark, n_rows, rows_per_bucket)
-    cuts = range_boundaries(df, order_cols[0], n_buckets)
-    bucketed = add_range_bucket(df, order_cols[0], cuts)
-
-    counts = bucketed.groupBy(*within, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.partitionBy(*within).orderBy("_bucket").rowsBetween(
+    rows = in_range_parts(df, [*within, *order_cols])
+    groups = rows.groupBy(*within, "_part").agg(F.min("_place").alias("_first"),
+                                                F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(*within, "_bucket",
-                            F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_offset"))
-    # At most (#groups x #buckets) rows: without groups the bound is known,
-    # otherwise the table is counted before deciding to broadcast.
-    offsets = broadcast_if_small(offsets, None if within else len(cuts) + 1)
-
-    w_in = Window.partitionBy(*within, "_bucket").orderBy(*order_cols)
-    ranked = (join_on(bucketed, offsets, [*within, "_bucket"])
-              .withColumn(rank_col, (F.col("_offset") + F.row_number().over(w_in) - 1)
-                          .cast("long")))
-    return ranked.drop("_bucket", "_offset")
-
-
-def contiguous_fold_expr(rank: Column, n: int, k: int) -> Column:
-    """Fold of the row of 0-based ``rank`` when n rows are cut into k blocks.
-
-    With q = n div k and m = n mod k, the first m folds hold q + 1 rows.
-    """
-    q, m = divmod(n, k)
-    big = m * (q + 1)
-    if q == 0:
-        return (rank / F.lit(q + 1)).cast("int")
-    return F.when(rank < F.lit(big), F.floor(rank / F.lit(q + 1))) \
-        .otherwise(F.lit(m) + F.floor((rank - F.lit(big)) / F.lit(q))).cast("int")
+    starts = groups.select(*within, "_part", (
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_start"))
+    return (join_on(rows, broadcast_if_small(starts), [*within, "_part"])
+            .withColumn(rank_col, F.col("_place") + F.col("_start"))
+            .drop("_part", "_place", "_start"))
 
 
 def prefix_sum_within(df: DataFrame, order_col: str, value_cols: list[str],
@@ -137,9 +71,7 @@ def prefix_sum_within(df: DataFrame, order_col: str, value_cols: list[str],
     """Add, per row, the sums of ``value_cols`` over rows strictly before it.
 
     Rows are ordered by ``order_col`` inside ``within`` groups; ``order_col``
-    should be unique inside a group (aggregate ties first).  Rows are computed and
-    sorted into ranges once; running sums inside a range start from the totals of the
-    ranges before it, which come from a small table.
+    should be unique inside a group (aggregate ties first).
     """
     within = list(within or [])
     rows = in_range_parts(df, [*within, order_col])
@@ -149,9 +81,9 @@ def prefix_sum_within(df: DataFrame, order_col: str, value_cols: list[str],
     offsets = totals.select(*within, "_part", *[
         F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}")
         for c in value_cols])
-    inside = Window.partitionBy(*within, "_part").orderBy(order_col).rowsBetween(
+    inside = Window.partitionBy(*within, "_part").orderBy("_place").rowsBetween(
         Window.unboundedPreceding, -1)
     summed = join_on(rows, offsets, [*within, "_part"]).withColumns({
         f"{c}{suffix}": F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))
         for c in value_cols})
-    return summed.drop("_part", *[f"_o_{c}" for c in value_cols])
+    return summed.drop("_part", "_place", *[f"_o_{c}" for c in value_cols])

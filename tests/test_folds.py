@@ -15,15 +15,15 @@ def golden(spark):
     return spark.createDataFrame(list(enumerate(GOLDEN_Y)), "id long, y int")
 
 
-@pytest.mark.parametrize("per_bucket", [2, 3, 1000])
-def test_golden_contiguous(golden, per_bucket):
-    out = fo.kfold_contiguous(golden, 3, rows_per_bucket=per_bucket).orderBy("id").collect()
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_golden_contiguous(golden, tasks):
+    out = fo.kfold_contiguous(golden.repartition(tasks), 3).orderBy("id").collect()
     assert [r.kfold for r in out] == [0, 0, 0, 0, 1, 1, 1, 1, 2, 2, 2]
 
 
-@pytest.mark.parametrize("per_bucket", [2, 3, 1000])
-def test_golden_stratified(golden, per_bucket):
-    out = fo.kfold_stratified(golden, "y", 3, rows_per_bucket=per_bucket).orderBy("id").collect()
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_golden_stratified(golden, tasks):
+    out = fo.kfold_stratified(golden.repartition(tasks), "y", 3).orderBy("id").collect()
     assert [r.kfold for r in out] == [0, 0, 1, 2, 0, 0, 1, 1, 1, 2, 2]
 
 
@@ -57,7 +57,7 @@ def test_fold_map_and_membership(golden, spark):
 def test_repartitioning_does_not_change_folds(spark, sf_dir):
     rows = P.read_table(spark, sf_dir, "sensor_train").select("id", "failed")
     a = fo.kfold_stratified(rows, "failed", 5).groupBy("kfold", "failed").count()
-    b = fo.kfold_stratified(rows.repartition(3), "failed", 5, rows_per_bucket=500) \
+    b = fo.kfold_stratified(rows.repartition(3), "failed", 5) \
         .groupBy("kfold", "failed").count()
     assert sorted(a.collect()) == sorted(b.collect())
 
@@ -104,3 +104,30 @@ def test_shuffled_kfold_balanced(spark, sf_dir):
         by_table.setdefault(r.table_name, []).append(r["count"])
     for counts in by_table.values():
         assert len(counts) == 5 and max(counts) - min(counts) <= 2
+
+
+def test_many_classes_match_the_rule(spark):
+    """More classes than one machine should plan for, with keys that repeat."""
+    rows = [(i // 2, (i * 7) % 40, float(i)) for i in range(1200)] + [(i, None, 0.0) for i in range(9)]
+    table = spark.createDataFrame(rows, "id long, y int, x double")
+    got = {}
+    for r in fo.kfold_stratified(table, "y", 4).groupBy("y", "kfold").count().collect():
+        got.setdefault(r["y"], {})[r["kfold"]] = r["count"]
+    firsts, sizes = {}, {}
+    for i, y, _ in rows:
+        firsts[y] = min(firsts.get(y, i), i)
+        sizes[y] = sizes.get(y, 0) + 1
+    before = 0
+    for y in sorted(sizes, key=lambda y: (firsts[y], sizes[y])):
+        assert sum(got[y].values()) == sizes[y]
+        assert max(got[y].values()) - min(got[y].get(f, 0) for f in range(4)) <= 1
+        before += sizes[y]
+    assert before == len(rows)
+
+
+def test_equal_keys_are_divided_exactly(spark):
+    table = spark.createDataFrame([(5, i) for i in range(10)] + [(9, 10)], "id long, n int")
+    folds = fo.kfold_contiguous(table, 3).orderBy("kfold").collect()
+    assert [r["kfold"] for r in folds] == [0] * 4 + [1] * 4 + [2] * 3
+    assert [r["kfold"] for r in folds if r["id"] == 9] == [2]
+    assert sorted(r["n"] for r in folds) == list(range(11))

@@ -3,7 +3,9 @@
 import contextlib
 import io
 
-from foldcraft.plans import folds, heldout, stored_models
+from foldcraft.operators.folds import kfold_contiguous
+from foldcraft.plans import heldout, stored_models
+from foldcraft.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -19,12 +21,11 @@ def test_linear_scoring_stays_in_the_jvm(spark, sf_dir):
     assert "MapInPandas" not in text and "Exchange" not in text
 
 
-def test_fold_ranking_window_is_partitioned_by_bucket(spark, sf_dir):
-    text = plan_text(folds.kfold_contiguous_specimen(spark, sf_dir))
-    assert "ReadSchema: struct<id:bigint>" in text
-    windows = [ln for ln in text.splitlines() if ln.strip().startswith("Arguments:")
-               and "row_number()" in ln]
-    assert windows and all("_bucket" in ln for ln in windows)
+def test_fold_assignment_moves_no_rows(spark, sf_dir):
+    table = read_table(spark, sf_dir, "specimen_train").dropDuplicates(["id"]).checkpoint()
+    text = plan_text(kfold_contiguous(table, 5))
+    assert "Window" not in text and "Sort" not in text
+    assert "Exchange" not in text.replace("BroadcastExchange", "")
 
 
 def test_metric_scan_is_pruned_and_filtered(spark, sf_dir):
