@@ -39,7 +39,8 @@ def kfold_contiguous(df: DataFrame, k: int, order_by: str | list[str] = "id",
     and the others q.  Every row keeps its columns and gains ``fold_col``.
     """
     check_fold_count(k, df.count())
-    return _cut_classes(df.withColumn("_class", F.lit(0)), "_class", k, order_by, fold_col).drop("_class")
+    rows = df.withColumn("_class", F.lit(0))
+    return _cut_classes(rows, "_class", 1, k, order_by, fold_col).drop("_class")
 
 
 def kfold_stratified(df: DataFrame, label: str, k: int, order_by: str | list[str] = "id",
@@ -53,12 +54,13 @@ def kfold_stratified(df: DataFrame, label: str, k: int, order_by: str | list[str
     if k < 2:
         raise FoldError(f"number of folds must be at least 2, got {k}")
     sizes = df.groupBy(label).count()
-    few, most = sizes.agg(F.count_if(F.col("count") < k), F.max("count")).first()
+    n_classes, few, most = sizes.agg(F.count("*"), F.count_if(F.col("count") < k),
+                                     F.max("count")).first()
     if (most or 0) < k:
         raise FoldError(f"every class of {label!r} has fewer than {k} rows")
     if few:
         warnings.warn(f"{few} classes of {label!r} have fewer than {k} rows", stacklevel=2)
-    return _cut_classes(df, label, k, order_by, fold_col)
+    return _cut_classes(df, label, n_classes, k, order_by, fold_col)
 
 
 def _fold_starts(rows: Column, earlier: Column, k: int) -> Column:
@@ -74,7 +76,7 @@ def _fold_starts(rows: Column, earlier: Column, k: int) -> Column:
         F.filter(F.sequence(F.lit(0), i - 1), longer)))
 
 
-def _cut_classes(df: DataFrame, label: str, k: int, order_by: str | list[str],
+def _cut_classes(df: DataFrame, label: str, n_classes: int, k: int, order_by: str | list[str],
                  fold_col: str) -> DataFrame:
     """Add each row's fold within its class."""
     key = F.struct(*([order_by] if isinstance(order_by, str) else order_by))
@@ -84,11 +86,11 @@ def _cut_classes(df: DataFrame, label: str, k: int, order_by: str | list[str],
     classes = prefix_sum_within(classes, "_first", ["_rows"]).select(
         label, _fold_starts(F.col("_rows"), F.col("_rows_before"), k).alias("_starts"))
     # A fold starts at a key, after so many of the rows that share it.
-    starts = join_on(keys, broadcast_if_small(classes), [label]).select(label, "_key", F.explode(F.filter(
+    starts = join_on(keys, broadcast_if_small(classes, n_classes), [label]).select(label, "_key", F.explode(F.filter(
         F.transform("_starts", lambda s: s - F.col("_n_before")),
         lambda after: (after >= 0) & (after < F.col("_n")))).alias("_after"))
     cuts = starts.groupBy(label).agg(F.collect_list(F.struct("_key", "_after")).alias("_cuts")).checkpoint()
-    rows = join_on(df.withColumn("_key", key), broadcast_if_small(cuts), [label], "left")
+    rows = join_on(df.withColumn("_key", key), broadcast_if_small(cuts, n_classes), [label], "left")
     within = F.exists("_cuts", lambda c: (c["_key"] == F.col("_key")) & (c["_after"] > 0))
     number = F.row_number().over(Window.partitionBy(label, "_key").orderBy("_key")) - 1
     parts = [rows.where(~F.coalesce(within, F.lit(False))).withColumn("_copy", F.lit(0))]

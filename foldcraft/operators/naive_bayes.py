@@ -4,7 +4,8 @@ Per (kfold, class) the job computes count, mean and population variance of
 every feature (Spark's numerically stable moments).  The K fold models are
 then exact combinations of those small per-fold moments over the other folds
 (Chan et al. parallel variance), so the training data is read once for all
-folds.  Variances get ``smoothing x`` the largest feature variance over the
+folds.  What reaches the driver has the size of the models: two numbers for each fold,
+class and feature.  Variances get ``smoothing x`` the largest feature variance over the
 fold's training rows; priors are class shares.
 """
 
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from foldcraft.operators.training_set import TrainingSet
 
 VAR_SMOOTHING = 1e-9
-MAX_CLASSES = 10_000
 
 
 def _combine(parts: list[tuple[int, np.ndarray, np.ndarray]]):
@@ -38,10 +38,7 @@ def fit_all_folds(ts: TrainingSet, smoothing: float = VAR_SMOOTHING) -> list[tup
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(feats):
         aggs += [F.avg(c).alias(f"m{i}"), F.var_pop(c).alias(f"v{i}")]
-    stats = (ts.rows.groupBy("kfold", ts.label).agg(*aggs)
-             .limit(MAX_CLASSES * ts.k + 1).collect())
-    if len(stats) > MAX_CLASSES * ts.k:
-        raise ValueError("too many classes for naive Bayes")
+    stats = ts.rows.groupBy("kfold", ts.label).agg(*aggs).collect()
     per = {}
     for r in stats:
         per[(r["kfold"], r[ts.label])] = (

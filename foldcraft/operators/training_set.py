@@ -35,16 +35,18 @@ class TrainingSet:
 
 
 def prepare(table: DataFrame, features: list[str], label: str, k: int,
-            order_by: str = "id", stratify: bool | None = None,
+            order_by: list[str] | None = None, stratify: bool | None = None,
             task: str | None = None) -> TrainingSet:
     """Keep id, features and label; count exact repeats once; drop rows with a null
-    feature; assign folds (contiguous for a float label, stratified otherwise).
+    feature; assign folds (contiguous for a float label, stratified otherwise) in the order
+    of ``order_by``, by default ``id``.
 
     Under the tables' promise that rows equal in id are copies, removing
     repeats over the projected columns equals removing exact repeats.  Text labels
     become their places among all classes in ascending order.
     """
-    cols = [order_by, *features, label]
+    order_by = order_by or ["id"]
+    cols = dict.fromkeys(["id", *order_by, *features, label])
     kept = table.select(*cols).dropDuplicates().dropna(subset=features)
     folded = assign_folds(kept, label, k, order_by, stratify=stratify)
     if task is None:
@@ -54,7 +56,7 @@ def prepare(table: DataFrame, features: list[str], label: str, k: int,
     if isinstance(table.schema[label].dataType, T.StringType):
         classes = sorted(r[0] for r in kept.select(label).distinct().collect() if r[0] is not None)
         value = F.array_position(F.lit(classes), value) - 1
-    rows = folded.select(order_by, *[F.col(c).cast("double").alias(c) for c in features],
+    rows = folded.select("id", *[F.col(c).cast("double").alias(c) for c in features],
                          value.cast("double").alias(label), "kfold")
     return TrainingSet(rows=rows, features=features, label=label, k=k, task=task, classes=classes)
 

@@ -164,6 +164,20 @@ def cv_xgboost_reg(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _cv_query(spark, data_dir, "xgboost_reg", SPECIMEN, ["rmse", "rmsle"], out_dir)
 
 
+def adversarial_validation_specimen(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    """Five-fold CV of a boosted classifier that tells test specimens from training ones.
+
+    An AUC near 0.5 means that the two tables look alike, so held-out errors on one
+    foretell errors on the other.
+    """
+    tables = [read_table(spark, data_dir, name).select("id", *SPECIMEN_MEASURES, F.lit(i).alias("is_test"))
+              for i, name in enumerate(("specimen_train", "specimen_test"))]
+    ts = prepare(tables[0].unionByName(tables[1]), SPECIMEN_MEASURES, "is_test", K, ["is_test", "id"])
+    ts.rows = ts.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    store = open_store(spark, out_dir, "adversarial")
+    return cross_validate(spark, ts, "gradientboost_clf", ["auc"], store).per_fold
+
+
 # ---- fitted parameters ---------------------------------------------------------------
 
 def nb_fit_params(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -146,3 +146,18 @@ def test_a_class_that_a_fold_lacks_gets_zero(spark):
     params = [p for p in fit_preset("nb_clf", ts).extra["params"] if p[1] != 2]
     p = ts.rows.select(classes.class_posteriors(params, 0, 3).alias("p")).collect()
     assert all(r["p"][2] == 0 and abs(sum(r["p"]) - 1) < 1e-9 for r in p)
+
+
+def test_adversarial_validation_notices_a_shift(spark, tmp_path):
+    for name in ("specimen_train", "specimen_test"):
+        table = read_table(spark, SMALL, name)
+        if name == "specimen_test":
+            table = table.withColumn("length_mm", F.col("length_mm") + 1000)
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    shifted = cv.adversarial_validation_specimen(spark, str(tmp_path)).collect()
+    assert [r["auc"] for r in shifted] == [1.0] * 5
+    alike = cv.adversarial_validation_specimen(spark, SMALL).collect()
+    assert len(alike) == 5 and all(0.35 < r["auc"] < 0.65 for r in alike)
+    kept = sum(read_table(spark, SMALL, name).select("id", *SPECIMEN_MEASURES).distinct().dropna().count()
+               for name in ("specimen_train", "specimen_test"))
+    assert all(r["n_train"] + r["n_valid"] == kept for r in alike)
