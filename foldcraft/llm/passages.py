@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from foldcraft.llm.text import hashes, mix, named, texts_as_bytes, window_hashes
 
 WINDOW = 50
-ROUNDS = 3
+ROUNDS = 4
 SLICE_WORDS = 1 << 20
 #: Bytes of a window's hash that travel; its symbol tells it apart as well.
 HASH_BYTES = 6
@@ -41,11 +41,12 @@ def _shifted(values: np.ndarray, by: int, fill) -> np.ndarray:
 def recompress(words: np.ndarray, rounds: int = ROUNDS):
     """Symbols of a word sequence after ``rounds``, with the words that decide each.
 
-    Returns names, first deciding word and end of the deciding words.  What
-    lies beyond the sequence counts as deciding, too, so a symbol at either end
-    reaches out of it.  Both bounds rise from symbol to symbol.
+    Returns names, first deciding word and end of the deciding words, and in how many
+    rounds each symbol was joined.  What lies beyond the sequence counts as deciding, too,
+    so a symbol at either end reaches out of it.  Both bounds rise from symbol to symbol.
     """
     names, n = words, len(words)
+    joined_in = np.zeros(n, np.uint64)
     low, high = np.arange(n), np.arange(1, n + 1)
     for step in range(rounds):
         if len(names) < 2:
@@ -56,7 +57,7 @@ def recompress(words: np.ndarray, rounds: int = ROUNDS):
         ends = np.r_[starts[1:], len(names)]
         size = (ends - starts).astype(np.uint64)
         names = np.where(size > 1, mix(names[starts], size), names[starts])
-        low, high = low[starts], high[ends - 1]
+        low, high, joined_in = low[starts], high[ends - 1], joined_in[starts]
         # Pairs: a symbol of the first kind joins one of the second to its right.
         second = (mix(names, np.full(len(names), step, np.uint64)) & np.uint64(1)).astype(bool)
         joins = np.r_[~second[:-1] & second[1:], False]
@@ -67,13 +68,20 @@ def recompress(words: np.ndarray, rounds: int = ROUNDS):
         names = names.copy()
         names[at] = mix(names[at], names[at + 1])
         new_low[at], new_high[at] = low[at], high[at + 1]
-        names, low, high = names[~joined], new_low[~joined], new_high[~joined]
-    return names, low, high
+        joined_in = joined_in.copy()
+        joined_in[at] = np.maximum(joined_in[at], joined_in[at + 1]) + np.uint64(1)
+        names, low, high, joined_in = (v[~joined] for v in (names, new_low, new_high, joined_in))
+    return names, low, high, joined_in
 
 
 def window_symbols(words: np.ndarray, width: int = WINDOW) -> np.ndarray:
-    """For each window, the least symbol decided within it (all ones if there is none)."""
-    names, low, high = recompress(words)
+    """For each window, a symbol decided within it (all ones if there is none).
+
+    Of the symbols joined in the most rounds it is the least.  These stand for many words
+    and are rare, while a single frequent word would draw a fixed share of all windows.
+    """
+    names, low, high, joined_in = recompress(words)
+    names = names >> np.uint64(3) | (np.uint64(7) - joined_in) << np.uint64(61)
     starts = np.arange(max(0, len(words) - width + 1))
     first = np.searchsorted(low, starts, "left")
     count = np.searchsorted(high, starts + width, "right") - first

@@ -11,6 +11,7 @@ vectors travel as one.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -124,17 +125,27 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     few pairs that share under ``shared`` of their ``nearest`` pivots, never
     pairs of equal vectors; it finds none below the threshold.
 
-    Vectors that are null, zero, hold a null or non-finite component, or whose
-    length is not the table's most common one link with nothing.  Repeated rows
-    count as rows of their own.  Null ids never name a component with others.
-    An empty table gives an empty result.
+    Vectors that are null, zero, or hold a null or non-finite component link with
+    nothing.  Others link with those of their own length; each length has an index of its
+    own.  Repeated rows count as rows of their own.  Null ids never name a component with
+    others.  An empty table gives an empty result.
     """
     ensure_checkpoint_dir(table.sparkSession)
     rows = table.select(named(id_col).cast("long").alias("vec_id"),
                         named(vector_col).cast("array<double>").alias("vector"))
-    common = (rows.where(F.size("vector") > 0).groupBy(F.size("vector").alias("size")).count()
-              .orderBy(F.desc("count"), "size").first())
-    width = common["size"] if common else 0
+    width = F.coalesce(F.size("vector"), F.lit(-1))
+    widths = sorted(r[0] for r in rows.select(width).distinct().collect()) or [0]
+    found = [_near_vectors(rows.where(width == w), w, min_cosine, nearest, shared) for w in widths]
+    return reduce(DataFrame.union, found)
+
+
+def _near_vectors(rows: DataFrame, width: int, min_cosine: float, nearest: int,
+                  shared: int) -> DataFrame:
+    """:func:`near_vectors` for vectors of one length."""
+    if width <= 0:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                           F.col("vec_id").alias("component_id"),
+                           F.lit(True).alias("kept"))
     rows = rows.withColumn("id", F.when(usable(F.col("vector"), width), F.xxhash64("vector")))
     classes = (rows.where("id is not null").groupBy("id")
                .agg(F.count("*").alias("rows"), F.min("vec_id").alias("first"),

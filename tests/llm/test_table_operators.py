@@ -78,6 +78,14 @@ def test_near_vectors_match_all_pairs(spark):
     assert vectors.near_vectors(table.limit(0)).collect() == []
 
 
+def test_vectors_link_within_their_own_length(spark):
+    rows = [(5, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [1.0, 0.0, 0.0]), (9, [2.0, 0.0, 0.0]),
+            (7, [0.0, 1.0, 0.0]), (8, None), (4, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {tuple(r)[:3] for r in vectors.near_vectors(table).collect()}
+    assert got == {(5, 1, 2), (2, 1, 2), (3, 1, 3), (9, 1, 3), (7, 0, 7), (8, 0, 8), (4, 0, 4)}
+
+
 def test_long_lists_are_split_without_loss(spark, monkeypatch):
     table = spark.createDataFrame([(i, [1.0, i * 1e-4]) for i in range(120)], "vec_id long, embedding array<double>")
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 7)

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -109,6 +110,16 @@ def test_repeated_passages(spark, docs):
         assert Counter(map(tuple, got.collect())) == want
 
 
+def test_frequent_words_draw_no_fixed_share_of_windows():
+    """Every window holds the same word many times, among others that are drawn at random."""
+    rng = np.random.default_rng(2)
+    words = rng.integers(0, 1 << 62, 200_000).astype(np.uint64)
+    for word in range(1, 30):       # some of these would be the least symbol by far
+        words[rng.integers(0, len(words), 8000)] = word
+    symbols = passages.window_symbols(words)
+    assert np.unique(symbols, return_counts=True)[1].max() < 0.002 * len(symbols)
+
+
 def test_simhash_components(spark, docs):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
