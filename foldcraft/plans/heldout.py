@@ -238,7 +238,7 @@ def approx_auc_by_run(spark: SparkSession, data_dir: str, bins: int = AUC_BINS,
     hist = binned.groupBy("run_id", "_bin").agg(
         F.sum(F.when(F.col("y_true") == 1, 1).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col("y_true") != 1, 1).otherwise(0)).alias("_neg"),
-        (F.min("y_proba") < F.max("y_proba")).alias("_mixed")).cache()
+        (F.min("y_proba") < F.max("y_proba")).alias("_mixed"))
     ranked = prefix_sum_within(hist, "_bin", ["_neg"], within=["run_id"])
     pairs = F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg") / 2.0)
     mixed_pairs = F.when(F.col("_mixed"), F.col("_pos").cast("double") * F.col("_neg")) \
@@ -251,7 +251,7 @@ def approx_auc_by_run(spark: SparkSession, data_dir: str, bins: int = AUC_BINS,
         "run_id",
         F.when(denom > 0, F.col("_num") / denom).alias("auc"),
         F.when(denom > 0, 0.5 * F.col("_mixed_pairs") / denom).otherwise(0.0).alias("_bound"))
-    per_run = per_run.cache()
+    per_run = per_run.checkpoint()
     loose = [r["run_id"] for r in per_run.where(F.col("_bound") > tolerance)
              .select("run_id").collect()]
     # Rows without a score count, though they have no place in the ranking.
@@ -261,7 +261,6 @@ def approx_auc_by_run(spark: SparkSession, data_dir: str, bins: int = AUC_BINS,
                              out="_exact")
         result = result.join(exact, "run_id", "left").select(
             "run_id", "n", F.coalesce(F.col("_exact"), F.col("auc")).alias("auc"))
-    hist.unpersist()
     return result
 
 
