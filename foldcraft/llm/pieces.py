@@ -27,8 +27,10 @@ from foldcraft.llm.text import mix, sliced
 
 DROPOUT = 0.1
 #: Bytes that a task keeps of words cut before, and words that it cuts at once.
-CACHE_BYTES = 256 << 20
+CACHE_BYTES = 96 << 20
 CHUNK_WORDS = 200_000
+#: Texts that are in memory as Python strings at once.
+ROWS = 1024
 #: Characters after which a text is cut, before a space that starts a word.
 SLICE = 1 << 20
 GAP = re.compile("(?<! ) ")
@@ -160,7 +162,7 @@ class _Growing:
     def extend(self, new) -> None:
         end = self.count + len(new)
         if end > len(self.values):
-            self.values = np.resize(self.values, 2 * end)
+            self.values = np.resize(self.values, end + end // 4)
         self.values[self.count:end] = new
         self.count = end
 
@@ -181,16 +183,25 @@ class _Cases:
 
     def clear(self):
         self.words: dict[str, int] = {}
-        self.names: list[tuple] = []
-        self.came, self.first, self.start, self.size, self.after = (
-            _Growing(np.int64) for _ in range(5))
-        self.pieces = _Growing(np.int32)
+        self.texts: list[str] = []
+        self.came, self.first, self.start, self.size, self.after, self.pieces = (
+            _Growing(np.int32) for _ in range(6))
+        # The case with one skip less and that skip, or -1 and the place in texts.
+        self.parent, self.last = _Growing(np.int32), _Growing(np.int32)
 
     def nbytes(self) -> int:
         """About how much memory all cases take."""
-        return 300 * len(self.names) + 8 * self.after.count + 4 * self.pieces.count
+        return 200 * len(self.texts) + 24 * self.came.count + 4 * (self.after.count + self.pieces.count)
 
-    def add(self, names: list[tuple]) -> range:
+    def _name(self, case: int) -> tuple:
+        """The word and the skips of a case."""
+        skips = []
+        while (parent := self.parent.values[case]) >= 0:
+            skips.append(int(self.last.values[case]))
+            case = parent
+        return self.texts[self.last.values[case]], *reversed(skips)
+
+    def _add(self, names: list[tuple], parents, last) -> range:
         """Run the agenda for new cases and return their numbers."""
         ids, size, came = _agendas(self.model, names)
         self.start.extend(self.pieces.count + np.cumsum(size) - size)
@@ -199,8 +210,17 @@ class _Cases:
         self.came.extend(came)
         self.pieces.extend(ids)
         self.after.extend(np.full(came.sum(), -1))
-        self.names += names
-        return range(len(self.names) - len(names), len(self.names))
+        self.parent.extend(parents)
+        self.last.extend(last)
+        return range(self.came.count - len(names), self.came.count)
+
+    def add_words(self, words: list[str]) -> range:
+        """New words without skips."""
+        places = range(len(self.texts), len(self.texts) + len(words))
+        self.texts += words
+        cases = self._add([(w,) for w in words], np.full(len(words), -1), places)
+        self.words.update(zip(words, cases, strict=True))
+        return cases
 
     def skip(self, cases: np.ndarray, skips: np.ndarray) -> np.ndarray:
         """Each case with one more skip."""
@@ -209,8 +229,8 @@ class _Cases:
         if len(missing):
             new, at = np.unique(places[missing], return_index=True)
             at = missing[at]
-            numbers = self.add([(*self.names[case], skip) for case, skip in zip(
-                cases[at].tolist(), skips[at].tolist(), strict=True)])
+            numbers = self._add([(*self._name(case), skip) for case, skip in zip(
+                cases[at].tolist(), skips[at].tolist(), strict=True)], cases[at], skips[at])
             self.after.values[new] = numbers
         return self.after.values[places]
 
@@ -254,8 +274,7 @@ def _cut_words(known: _Cases, words: list[str], places: np.ndarray, scale: float
     length = np.array([len(w) for w in number], np.int64)
     new = np.flatnonzero((cases < 0) & (np.bincount(which) > 1) & (length <= LONG_WORD))
     names = list(number)
-    cases[new] = known.add([(names[i],) for i in new.tolist()])
-    known.words.update(zip([names[i] for i in new.tolist()], cases[new].tolist(), strict=True))
+    cases[new] = known.add_words([names[i] for i in new.tolist()])
     cases = cases[which]
 
     often, seldom = np.flatnonzero(cases >= 0), np.flatnonzero(cases < 0)
@@ -329,14 +348,17 @@ def encode_checked(text: Column, key: Column, model: PieceModel, dropout: float
 
     @F.arrow_udf("struct<pieces: array<int>, lossless: boolean>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        found = _cut_texts(shared.value, values, keys.to_numpy().view(np.uint64), scale)
-        back = [text is None or model.decode(ids.tolist()) == text
-                for text, ids in zip(values, found, strict=True)]
+        found, back = [], []
+        for at in range(0, len(texts), ROWS):
+            values = texts.slice(at, ROWS).to_pylist()
+            cut = _cut_texts(shared.value, values, keys.slice(at, ROWS).to_numpy().view(np.uint64), scale)
+            back += [text is None or model.decode(ids.tolist()) == text
+                     for text, ids in zip(values, cut, strict=True)]
+            found += cut
         offsets = np.r_[0, np.cumsum([len(ids) for ids in found])].astype(np.int32)
         pieces = pa.ListArray.from_arrays(
             pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *found])),
-            mask=pa.array([v is None for v in values], pa.bool_()))
+            mask=texts.is_null())
         return pa.StructArray.from_arrays([pieces, pa.array(back)], ["pieces", "lossless"])
 
     # Else Spark would encode a text again for each expression on its pieces.
