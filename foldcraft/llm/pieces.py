@@ -27,10 +27,10 @@ from foldcraft.llm.text import mix, sliced
 
 DROPOUT = 0.1
 #: Bytes that a task keeps of words cut before, and words that it cuts at once.
-CACHE_BYTES = 96 << 20
-CHUNK_WORDS = 200_000
+CACHE_BYTES = 36 << 20
+CHUNK_WORDS = 150_000
 #: Texts that are in memory as Python strings at once.
-ROWS = 1024
+ROWS = 512
 #: Characters after which a text is cut, before a space that starts a word.
 SLICE = 1 << 20
 GAP = re.compile("(?<! ) ")
