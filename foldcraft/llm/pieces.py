@@ -27,7 +27,7 @@ from foldcraft.llm.text import mix, sliced
 
 DROPOUT = 0.1
 #: Bytes that a task keeps of words cut before, and words that it cuts at once.
-CACHE_BYTES = 36 << 20
+CACHE_BYTES = 56 << 20
 CHUNK_WORDS = 150_000
 #: Texts that are in memory as Python strings at once.
 ROWS = 512
