@@ -1,4 +1,4 @@
-"""Gradient boosting of every fold at once, one task for each fold's model.
+"""Gradient boosting of every fold at once.
 
 Two styles share one engine:
 
@@ -8,22 +8,29 @@ Two styles share one engine:
 * ``xgb`` - second-order boosting (Chen and Guistrin, 2016): splits and leaves
   weigh rows by their Hessian, with an L2 penalty on leaf values.
 
-Rounds depend on each other but folds do not.  All tasks share one block of
-training rows, as for forests; each takes the rows of the other folds, cuts
-their features into at most MAX_BINS quantile bins and grows its trees from
-histograms.  Trees have the form of :data:`foldcraft.operators.forest.TREE_SCHEMA`.
+Rounds depend on each other but folds do not.  Training rows of at most SHARED_BYTES
+are shared with all tasks; each takes the rows of the other folds, cuts their features
+into at most MAX_BINS quantile bins and grows its trees from histograms.  Larger tables
+stay partitioned, and Spark adds up their histograms
+(:mod:`foldcraft.operators.partitioned_boosting`); the rules for splits and leaves are the same.
+Trees have the form of :data:`foldcraft.operators.forest.TREE_SCHEMA`.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from foldcraft.operators.forest import TREE_SCHEMA, training_block
+from foldcraft.operators.partitioned_boosting import boost_partitioned
 from foldcraft.operators.training_set import TrainingSet
 from foldcraft.session import ensure_checkpoint_dir
 
+#: Most bytes of training rows that every task gets a copy of.
+SHARED_BYTES = 256 << 20
 MAX_BINS = 256
 MIN_GAIN = 1e-10
 #: Rows (gbt) or Hessian (xgb) that either side of a split needs.
@@ -41,6 +48,47 @@ def quantile_bins(x: np.ndarray, max_bins: int = MAX_BINS) -> tuple[np.ndarray,
     return bins, edges
 
 
+def leaf_value(gradient: np.ndarray, hessian: np.ndarray, rate: float, l2: float) -> np.ndarray:
+    """The step that nodes with these sums add to their rows' margins."""
+    curve = hessian + l2
+    return -rate * np.divide(gradient, curve, out=np.zeros(len(curve)), where=curve > 1e-12)
+
+
+def best_cuts(gradient: np.ndarray, weight: np.ndarray, total: np.ndarray, all_weight: np.ndarray,
+              l2: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best score over one feature's histogram (node, bin), and the last bin on the left.
+
+    The score is minus infinity where no split is allowed or none gains anything.
+    """
+    below, n = gradient.cumsum(axis=1)[:, :-1], weight.cumsum(axis=1)[:, :-1]
+    above, rest = total[:, None] - below, all_weight[:, None] - n
+    fits = (n >= MIN_CHILD_WEIGHT) & (rest >= MIN_CHILD_WEIGHT)
+    score = np.where(fits, below ** 2 / np.maximum(n + l2, 1e-12)
+                     + above ** 2 / np.maximum(rest + l2, 1e-12), -np.inf)
+    cut = score.argmax(axis=1)
+    score = score[np.arange(len(score)), cut]
+    unsplit = total ** 2 / np.maximum(all_weight + l2, 1e-12) + MIN_GAIN
+    return np.where(score > unsplit, score, -np.inf), cut
+
+
+def slopes(y: np.ndarray, margin: np.ndarray, logistic: bool, style: str) -> tuple[np.ndarray, ...]:
+    """Gradient, Hessian, weight in split gains, and loss of each row."""
+    ones = np.ones(len(y))
+    if not logistic:
+        return margin - y, ones, ones, (y - margin) ** 2
+    p = np.exp(-np.logaddexp(0.0, -margin))
+    hessian = p * (1 - p)
+    return p - y, hessian, hessian if style == "xgb" else ones, np.logaddexp(0.0, margin) - y * margin
+
+
+def starting_margin(mean: float, logistic: bool) -> float:
+    """The margin of every row before the first round."""
+    if not logistic:
+        return float(mean)
+    mean = min(max(mean, 1e-12), 1 - 1e-12)
+    return float(np.log(mean / (1 - mean)))
+
+
 def grow_tree(bins: np.ndarray, edges: np.ndarray, gradient: np.ndarray, hessian: np.ndarray,
               weight: np.ndarray, depth: int, rate: float, l2: float):
     """One tree, and what it adds to each row's margin.
@@ -53,24 +101,18 @@ def grow_tree(bins: np.ndarray, edges: np.ndarray, gradient: np.ndarray, hessian
     levels, count, n_nodes = [], 1, 1
     for level in range(depth + 1):
         g, w = gradient[rows], weight[rows]
-        total, curve = np.bincount(node, g, count), np.bincount(node, hessian[rows], count) + l2
-        at = -rate * np.divide(total, curve, out=np.zeros(count), where=curve > 1e-12)
+        total = np.bincount(node, g, count)
+        at = leaf_value(total, np.bincount(node, hessian[rows], count), rate, l2)
         feature, left = np.full(count, -1), np.full(count, -1)
         levels.append((feature, at, left))
         leaf, split = at.copy(), np.zeros(count, bool)
         if level < depth:
             all_weight = np.bincount(node, w, count)
-            best, cut = total ** 2 / (all_weight + l2) + MIN_GAIN, np.zeros(count, np.int64)
+            best, cut = np.full(count, -np.inf), np.zeros(count, np.int64)
             for j in range(n_features):
                 cell = node * n_bins + bins[j, rows]
-                below, n = (np.bincount(cell, v, count * n_bins).reshape(count, n_bins)
-                            .cumsum(axis=1)[:, :-1] for v in (g, w))
-                above, rest = total[:, None] - below, all_weight[:, None] - n
-                fits = (n >= MIN_CHILD_WEIGHT) & (rest >= MIN_CHILD_WEIGHT)
-                gain = np.where(fits, below ** 2 / np.maximum(n + l2, 1e-12)
-                                + above ** 2 / np.maximum(rest + l2, 1e-12), -np.inf)
-                top = gain.argmax(axis=1)
-                gain = gain[np.arange(count), top]
+                gain, top = best_cuts(*(np.bincount(cell, v, count * n_bins).reshape(count, n_bins)
+                                        for v in (g, w)), total, all_weight, l2)
                 better = gain > best
                 best[better], cut[better], feature[better] = gain[better], top[better], j
             split = feature >= 0
@@ -95,20 +137,14 @@ def boost(x: np.ndarray, y: np.ndarray, style: str, logistic: bool, rounds: int,
     The loss is the squared error, or the log loss where ``logistic``.
     """
     bins, edges = quantile_bins(x)
-    start = float(y.mean())
-    if logistic:
-        start = min(max(start, 1e-12), 1 - 1e-12)
-        start = float(np.log(start / (1 - start)))
+    start = starting_margin(y.mean(), logistic)
     tree = np.array([-1]), np.array([start]), np.array([-1])
-    margin, ones = np.full(len(y), start), np.ones(len(y))
+    margin = np.full(len(y), start)
     for done in range(rounds + 1):
-        loss = np.logaddexp(0.0, margin) - y * margin if logistic else (y - margin) ** 2
+        gradient, hessian, weight, loss = slopes(y, margin, logistic, style)
         yield tree, float(loss.mean())
         if done < rounds:
-            p = np.exp(-np.logaddexp(0.0, -margin)) if logistic else margin
-            hessian = p * (1 - p) if logistic else ones
-            tree, added = grow_tree(bins, edges, p - y, hessian,
-                                    hessian if style == "xgb" else ones, depth, rate, l2)
+            tree, added = grow_tree(bins, edges, gradient, hessian, weight, depth, rate, l2)
             margin += added
 
 
@@ -117,12 +153,20 @@ def fit_boosted(ts: TrainingSet, folds: list[int], style: str, rounds: int, dept
     """Boosted trees of each fold, fitted on the rows of the other folds.
 
     Returns the columns of TREE_SCHEMA and ``loss``, the mean training loss after
-    that tree.  ``max_fit_rows`` is that of :func:`foldcraft.operators.forest.training_block`.
+    that tree.  Every row counts, unless ``max_fit_rows`` asks for a sample of that size.
     """
     spark = ts.rows.sparkSession
     ensure_checkpoint_dir(spark)
-    shared = spark.sparkContext.broadcast(training_block(ts, max_fit_rows))
     logistic = ts.task == "binary"
+    n_rows = ts.rows.count()
+    if min(n_rows, max_fit_rows or n_rows) * 8 * (len(ts.features) + 3) > SHARED_BYTES:
+        if max_fit_rows is not None:
+            raise ValueError("max_fit_rows is too large to share; leave it out to fit on every row")
+        return boost_partitioned(
+            ts, folds, MAX_BINS, partial(starting_margin, logistic=logistic),
+            partial(slopes, logistic=logistic, style=style), partial(leaf_value, rate=rate, l2=l2),
+            partial(best_cuts, l2=l2), rounds, depth)
+    shared = spark.sparkContext.broadcast(training_block(ts, max_fit_rows or n_rows))
 
     def fit(batches):
         x, y, kfold = shared.value
