@@ -50,3 +50,17 @@ def test_a_fold_without_training_rows_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(boosting, "SHARED_BYTES", 0)
     with pytest.raises(ValueError, match="fold 1 leaves no rows"):
         boosting.fit_boosted(ts, [1], "gbt", 1, 1, 0.1)
+
+
+def test_bin_edges_are_those_of_shared_rows(spark):
+    """Continuous features, in more partitions than one."""
+    x = np.random.default_rng(3).normal(size=(997, 2))
+    table = spark.createDataFrame([(i, *r, float(i)) for i, r in enumerate(x.tolist())],
+                                  "id long, a double, b double, y double")
+    ts = prepare(table, ["a", "b"], "y", 3)
+    ts.rows = ts.rows.repartition(4).cache()
+    edges, means = partitioned_boosting._edges_and_starts(ts, ts.rows, [0, 2], 256)
+    for fold, found, mean in zip([0, 2], edges, means, strict=True):
+        rows = ts.rows.where(f"kfold != {fold}").toPandas()
+        assert (found == boosting.quantile_bins(rows[["a", "b"]].to_numpy())[1]).all()
+        assert mean == pytest.approx(rows["y"].mean())
