@@ -90,3 +90,11 @@ def test_regressions_train_on_every_row(spark, monkeypatch):
     assert sorted(leaves) == [2.0 * i for i in range(rows // 4, rows)]
     start = boosting.fit_boosted(ts, [0], "gbt", 1, 1, 0.1).where("tree = 0").first()
     assert start["loss"] == pytest.approx(np.var(leaves))
+
+
+def test_trees_are_copied_once_for_each_full_block_of_a_model(spark, monkeypatch):
+    """Rows of other folds do not add copies of a fold's trees."""
+    monkeypatch.setattr(forest, "ROWS_IN_BLOCK", 100)
+    rows = spark.range(400).withColumn("kfold", (F.col("id") % 5).cast("int"))
+    assert forest._blocks_for(rows, F.array("kfold"), 5) == 1
+    assert forest._blocks_for(rows, F.array(*map(F.lit, range(5))), 5) == 5
