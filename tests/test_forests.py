@@ -98,3 +98,15 @@ def test_trees_are_copied_once_for_each_full_block_of_a_model(spark, monkeypatch
     rows = spark.range(400).withColumn("kfold", (F.col("id") % 5).cast("int"))
     assert forest._blocks_for(rows, F.array("kfold"), 5) == 1
     assert forest._blocks_for(rows, F.array(*map(F.lit, range(5))), 5) == 5
+
+
+@pytest.mark.parametrize("first_node", [0, 1 << 55])
+def test_rows_are_sorted_by_feature_within_nodes(first_node):
+    """Large node numbers leave no room for targets in the sorted keys."""
+    x, y = rows_of_class(50)
+    ranks = forest.Ranks.of(x, y)
+    node = first_node + np.repeat([0, 1], 25)
+    place, target = ranks.in_order(0, ranks.places, node)
+    for part in (slice(25), slice(25, 50)):
+        assert (ranks.values[0][place[part]] == np.sort(x[part, 0])).all()
+        assert sorted(zip(place[part], target[part])) == sorted(zip(ranks.places[0, part], y[part]))
