@@ -1,5 +1,9 @@
 """Boosting over partitioned rows: the same trees as from shared rows."""
 
+import glob
+import os
+import tempfile
+
 import numpy as np
 import pytest
 
@@ -44,6 +48,33 @@ def test_partitioned_rows_give_the_trees_of_shared_rows(spark, monkeypatch, styl
         assert (np.array(one["at"])[inner] == np.array(other["at"])[inner]).all()
 
 
+@pytest.mark.parametrize("rounds_in_checkpoint", [2, 100])
+def test_rows_lost_between_passes_are_built_again(spark, monkeypatch, rounds_in_checkpoint):
+    ts = training_set(spark, True)
+    monkeypatch.setattr(partitioned_boosting, "ROUNDS_IN_CHECKPOINT", rounds_in_checkpoint)
+    monkeypatch.setattr(boosting, "SHARED_BYTES", 0)
+
+    def fit():
+        return boosting.fit_boosted(ts, [0, 1, 2], "xgb", 5, 3, 0.3, 1.0).orderBy("fold", "tree").collect()
+
+    whole, lost, passes = fit(), [], partitioned_boosting._Partitions.sums
+
+    def lose_some(self, step):
+        if step.number in (4, 11, 14):
+            folder = f"{tempfile.gettempdir()}/blockmgr-*/{self.booster.run}"
+            found = [f for i in (1, 6) for f in glob.glob(f"{folder}/{i}-*.npy")]
+            lost.append(len(found))
+            for file in found:
+                os.remove(file)
+        return passes(self, step)
+
+    monkeypatch.setattr(partitioned_boosting._Partitions, "sums", lose_some)
+    for one, other in zip(whole, fit(), strict=True):
+        assert one["feature"] == other["feature"] and one["left"] == other["left"]
+        assert np.allclose(one["at"], other["at"]) and one["loss"] == pytest.approx(other["loss"])
+    assert len(lost) == 3 and all(lost)
+
+
 def test_a_fold_without_training_rows_is_an_error(spark, monkeypatch):
     ts = training_set(spark, False)
     ts.rows = ts.rows.where("kfold = 1")
