@@ -110,3 +110,19 @@ def test_rows_are_sorted_by_feature_within_nodes(first_node):
     for part in (slice(25), slice(25, 50)):
         assert (ranks.values[0][place[part]] == np.sort(x[part, 0])).all()
         assert sorted(zip(place[part], target[part])) == sorted(zip(ranks.places[0, part], y[part]))
+
+
+def test_repeated_rows_are_sorted_once_and_count_as_often_as_drawn(monkeypatch):
+    x, y = rows_of_class(80)
+    rows = np.random.default_rng(2).integers(0, 80, 80)
+    sorted_rows, in_order = [], forest.Ranks.in_order
+
+    def watched(self, feature, places, node):
+        sorted_rows.append(len(node))
+        return in_order(self, feature, places, node)
+
+    monkeypatch.setattr(forest.Ranks, "in_order", watched)
+    drawn = forest.grow_tree(x, y, rows, np.random.default_rng(0), 4, False)
+    assert max(sorted_rows) == len(np.unique(rows))
+    copied = forest.grow_tree(x[rows], y[rows], np.arange(80), np.random.default_rng(0), 4, False)
+    assert all((a == b).all() for a, b in zip(drawn, copied, strict=True))
