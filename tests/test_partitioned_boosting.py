@@ -95,3 +95,44 @@ def test_bin_edges_are_those_of_shared_rows(spark):
         rows = ts.rows.where(f"kfold != {fold}").toPandas()
         assert (found == boosting.quantile_bins(rows[["a", "b"]].to_numpy())[1]).all()
         assert mean == pytest.approx(rows["y"].mean())
+
+
+def test_a_partition_back_from_elsewhere_is_built_again_only_once(spark, monkeypatch):
+    """It makes up for the pass that it missed from its own files."""
+    ts = training_set(spark, True)
+    monkeypatch.setattr(boosting, "SHARED_BYTES", 0)
+
+    def fit():
+        return boosting.fit_boosted(ts, [0, 1, 2], "xgb", 5, 3, 0.3, 1.0).orderBy("fold", "tree").collect()
+
+    whole, passes, rebuilt = fit(), partitioned_boosting._Partitions.sums, []
+    run_job = type(spark.sparkContext).runJob
+
+    def counted(self, rdd, function, partitions=None, *args):
+        if partitions == [1]:
+            rebuilt.append(1)
+        return run_job(self, rdd, function, partitions, *args)
+
+    def away_once(self, step):
+        if step.number != 7:
+            return passes(self, step)
+        names = glob.glob(f"{tempfile.gettempdir()}/blockmgr-*/{self.booster.run}/1-*.npy")
+        before = {}
+        for name in names:
+            with open(name, "rb") as file:
+                before[name] = file.read()
+            os.remove(name)
+        total = passes(self, step)
+        for name in glob.glob(f"{os.path.dirname(names[0])}/1-*.npy"):
+            os.remove(name)
+        for name, content in before.items():
+            with open(name, "wb") as file:
+                file.write(content)
+        return total
+
+    monkeypatch.setattr(type(spark.sparkContext), "runJob", counted)
+    monkeypatch.setattr(partitioned_boosting._Partitions, "sums", away_once)
+    for one, other in zip(whole, fit(), strict=True):
+        assert one["feature"] == other["feature"] and one["left"] == other["left"]
+        assert np.allclose(one["at"], other["at"]) and one["loss"] == pytest.approx(other["loss"])
+    assert len(rebuilt) == 1
