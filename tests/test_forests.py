@@ -126,3 +126,28 @@ def test_repeated_rows_are_sorted_once_and_count_as_often_as_drawn(monkeypatch):
     assert max(sorted_rows) == len(np.unique(rows))
     copied = forest.grow_tree(x[rows], y[rows], np.arange(80), np.random.default_rng(0), 4, False)
     assert all((a == b).all() for a, b in zip(drawn, copied, strict=True))
+
+
+@pytest.mark.parametrize("sigmoid", [False, True])
+@pytest.mark.parametrize("small", [0, 127])
+def test_boosted_trees_score_rows_where_they_are(spark, monkeypatch, sigmoid, small):
+    """The same scores as from blocks of rows that meet the trees in a shuffle."""
+    monkeypatch.setattr(forest, "SMALL_TREE", small)
+    tree = ([0, -1, 1, -1, -1], [0.5, -1.0, 2.0, 0.25, 3.0], [1, -1, 3, -1, -1])
+    trees = spark.createDataFrame([(f, t, tree[0], [a + f + t for a in tree[1]], tree[2])
+                                   for f in range(2) for t in range(3)], forest.TREE_SCHEMA)
+    rows = spark.createDataFrame(
+        [(i, i % 7 / 2, i % 5 * 1.0 if i else None, [[0], [1], [0, 1], []][i % 4]) for i in range(60)],
+        "id long, a double, b double, folds array<int>")
+
+    def score():
+        scored = forest.score_with_forests(rows, trees, ["a", "b"], F.col("folds"), True, sigmoid)
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        return [r["score"] for r in scored.orderBy("id").collect()], "Exchange" in plan
+
+    found, shuffled = score()
+    assert not shuffled
+    monkeypatch.setattr(forest, "SHARED_NODES", 0)
+    expected, shuffled = score()
+    assert shuffled and found[0] is None and found[3] is None
+    assert found == pytest.approx(expected)
