@@ -161,3 +161,10 @@ def test_adversarial_validation_notices_a_shift(spark, tmp_path):
     kept = sum(read_table(spark, SMALL, name).select("id", *SPECIMEN_MEASURES).distinct().dropna().count()
                for name in ("specimen_train", "specimen_test"))
     assert all(r["n_train"] + r["n_valid"] == kept for r in alike)
+
+
+def test_dealt_out_values_come_with_other_columns_of_their_row(spark):
+    rows = spark.range(40).selectExpr("id", "cast(id % 2 as int) kfold", "id * 1.5D a", "id * 2.0D b")
+    found = shuffle_within(rows, ["a"], ["kfold"], "id", 7, keep=["a", "b"]).collect()
+    assert len(found) == 40 and any(r["value"] != r["a"] for r in found)
+    assert all((r["a"], r["b"]) == (r["id"] * 1.5, r["id"] * 2.0) for r in found)
